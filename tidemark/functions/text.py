@@ -47,7 +47,7 @@ def normalize_email(c) -> Column:
 def strip_honorific(c) -> Column:
     """Drop one leading honorific (any case, Cyrillic included) that whitespace follows."""
     alternatives = "|".join(h.replace(".", r"\.") for h in HONORIFICS)
-    return F.regexp_replace(_col(c), rf"(?iU)^(?:{alternatives})\s+", "")
+    return F.regexp_replace(_col(c), rf"(?iU)^(?:{alternatives})[\s\x1C-\x1F]+", "")
 
 
 def title_case(c) -> Column:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import music
-from tidemark.sources.landing import read_music
+from tidemark.plans import music, quality, retail, warehouse
+from tidemark.session import work_dir
+from tidemark.sources.landing import read_music, read_raw, read_raw_bundle
 
 
 def _m(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -78,3 +79,120 @@ def region_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unplayed_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return music.unplayed_songs(_m(spark, tables_dir))
+
+
+# Retail cleaning ---------------------------------------------------------------------------
+
+def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return read_raw_bundle(spark, tables_dir)
+
+
+def _cleaned(spark: SparkSession, tables_dir: str):
+    return quality.clean_bundle(_raw(spark, tables_dir))
+
+
+def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clean_customers(read_raw(spark, tables_dir, "customers"))[0]
+
+
+def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clean_products(read_raw(spark, tables_dir, "products"))[0]
+
+
+def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaned(spark, tables_dir)[0]["orders"]
+
+
+def clean_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaned(spark, tables_dir)[0]["payments"]
+
+
+def clean_site_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaned(spark, tables_dir)[0]["events"]
+
+
+def dq_issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaned(spark, tables_dir)[1]
+
+
+def dq_issue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.issue_summary(_cleaned(spark, tables_dir)[1])
+
+
+def check_star_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cleaned, _ = _cleaned(spark, tables_dir)
+    return warehouse.check_star_constraints(warehouse.by_table(cleaned))
+
+
+# Retail reports over the warehouse a full refresh loads -------------------------------------
+
+def _w(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return warehouse.warehouse_frames(_raw(spark, tables_dir))
+
+
+def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.top_customers_by_spend(_w(spark, tables_dir))
+
+
+def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.monthly_revenue(_w(spark, tables_dir))
+
+
+def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.monthly_revenue_by_category(_w(spark, tables_dir))
+
+
+def top_products_by_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.top_products_by_orders(_w(spark, tables_dir))
+
+
+def top_buyers_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.top_buyers_last_activity(_w(spark, tables_dir))
+
+
+def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.customers_without_orders(_w(spark, tables_dir))
+
+
+def latest_event_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.latest_event_per_customer(_w(spark, tables_dir))
+
+
+def payment_order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.payment_order_reconciliation(_w(spark, tables_dir))
+
+
+def order_status_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.order_status_by_month(_w(spark, tables_dir))
+
+
+def customer_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.customer_activity_summary(_w(spark, tables_dir))
+
+
+def event_type_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.event_type_counts_by_month(_w(spark, tables_dir))
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.payment_method_mix(_w(spark, tables_dir))
+
+
+# Warehouse load -----------------------------------------------------------------------------
+
+def retail_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a fresh warehouse under the checkpoint root and return its table row counts."""
+    target = work_dir(spark, "warehouse")
+    return warehouse.run_etl(spark, _raw(spark, tables_dir), target, work_dir(spark, "etl-run"))
+
+
+def retail_etl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict load; returns the violations that stopped it (empty when it loaded)."""
+    target = work_dir(spark, "warehouse")
+    try:
+        warehouse.run_etl(spark, _raw(spark, tables_dir), target, work_dir(spark, "etl-run"),
+                          strict=True)
+    except warehouse.ConstraintViolation:
+        pass
+    return spark.read.schema(warehouse.VIOLATION_SCHEMA).parquet(
+        warehouse.table_location(target, "violations"))
