@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import matching
 from tidemark.plans import music, quality, retail, warehouse
 from tidemark.session import work_dir
-from tidemark.sources.landing import read_music, read_raw, read_raw_bundle
+from tidemark.sources.landing import read_music, read_raw, read_raw_bundle, read_table
 
 
 def _m(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -196,3 +197,13 @@ def retail_etl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
         pass
     return spark.read.schema(warehouse.VIOLATION_SCHEMA).parquet(
         warehouse.table_location(target, "violations"))
+
+
+# Duplicate detection ------------------------------------------------------------------------
+
+def dedup_homoglyph_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.dedup_homoglyph_names(read_table(spark, tables_dir, "raw_customers"))
+
+
+def duplicate_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.duplicate_pairs(read_table(spark, tables_dir, "raw_products"))
