@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import matching
-from tidemark.plans import music, quality, retail, warehouse
+from tidemark.plans import forecasting, music, quality, retail, warehouse
 from tidemark.session import work_dir
 from tidemark.sources.landing import read_music, read_raw, read_raw_bundle, read_table
 
@@ -207,3 +207,30 @@ def dedup_homoglyph_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.duplicate_pairs(read_table(spark, tables_dir, "raw_products"))
+
+
+# Forecasting ---------------------------------------------------------------------------------
+
+def regularize_monthly_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.regularize_monthly_listens(_m(spark, tables_dir))
+
+
+def holt_winters_forecast_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.holt_winters_forecast_fixed(_m(spark, tables_dir))
+
+
+def holt_winters_fit_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.holt_winters_fit_params(_m(spark, tables_dir))
+
+
+def forecast_listens_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.forecast_listens_by_region(_m(spark, tables_dir))
+
+
+def history_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.history_with_forecast(_m(spark, tables_dir))
+
+
+def forecast_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.forecast_revenue_by_category(
+        retail.monthly_revenue_by_category(_w(spark, tables_dir)))
