@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import matching
-from tidemark.plans import forecasting, music, quality, retail, warehouse
+from tidemark.plans import estimates, forecasting, music, quality, retail, warehouse
 from tidemark.session import work_dir
 from tidemark.sources.landing import read_music, read_raw, read_raw_bundle, read_table
 
@@ -234,3 +234,40 @@ def history_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.forecast_revenue_by_category(
         retail.monthly_revenue_by_category(_w(spark, tables_dir)))
+
+
+# Estimates -------------------------------------------------------------------------------------
+
+def approx_listen_quintile_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_listen_quintile_threshold(_m(spark, tables_dir))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_songs(_m(spark, tables_dir))
+
+
+def approx_genre_region_listens_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_genre_region_listens_sampled(_m(spark, tables_dir))
+
+
+def approx_song_listen_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_song_listen_quantiles(_m(spark, tables_dir))
+
+
+def stage_json_handoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cleaned, _ = _cleaned(spark, tables_dir)
+    return warehouse.json_handoff(spark, cleaned, work_dir(spark, "handoff"))
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    target, run_dir = work_dir(spark, "warehouse"), work_dir(spark, "etl-run")
+    warehouse.run_etl(spark, raw, target, run_dir)
+    return warehouse.stage_row_counts(raw, run_dir, target)
+
+
+def write_issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the issue log to a log folder (replacing what was there) and read it back."""
+    path = work_dir(spark, "issue-log")
+    warehouse.write_issue_log(_cleaned(spark, tables_dir)[1], path)
+    return warehouse.read_issue_log(spark, path)

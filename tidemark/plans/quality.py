@@ -91,17 +91,21 @@ def first_per_key(df: DataFrame, key: str, order: str = ORDER_COL) -> DataFrame:
                         *[F.col(f"__first.{c}").alias(c) for c in others])
 
 
-def clean_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_customers(raw: DataFrame, already_seen: DataFrame | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
     """Phones, then 'missing email' on every row, first row per key, e-mails, names, dates.
 
-    A NULL key is kept (as one row); the warehouse constraint check reports it.
+    A NULL key is kept (as one row); the warehouse constraint check reports it. When
+    ``already_seen`` (a one-column frame ``_key`` of customer keys, NULL allowed) is given,
+    keys in it were taken by earlier rows and are skipped, so cleaning consecutive batches
+    gives the same rows as cleaning them all at once.
     """
     cols = RAW_COLUMNS["customers"]
     df = raw.withColumn("phone", normalize_phone("phone"))
     issues = [log_issues(df, "customers", "customer_id", MISSING_EMAIL,
                          F.col("email").isNull(), cols)]
     df = df.withColumn("_key", parse_key("customer_id"))
-    df = first_per_key(df, "_key")
+    df = _unseen(first_per_key(df, "_key"), already_seen)
     df = df.withColumns({
         "email": normalize_email("email"),
         "full_name": clean_full_name("full_name"),
@@ -127,13 +131,15 @@ def clean_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, issues
 
 
-def clean_orders(raw: DataFrame, products: DataFrame, customers: DataFrame
-                 ) -> tuple[DataFrame, DataFrame]:
+def clean_orders(raw: DataFrame, products: DataFrame, customers: DataFrame,
+                 already_seen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Amounts and times on every row, first row per order, then parent checks.
 
     Rows without an order key or a customer are dropped silently; an unknown or missing
     product is logged and dropped; among the rest an unknown customer is logged and dropped.
-    ``products`` and ``customers`` are the cleaned dimensions.
+    ``products`` and ``customers`` are the cleaned dimensions. ``already_seen`` (column
+    ``_key``) lists order keys that earlier rows took, accepted or not; their re-sends are
+    ignored.
     """
     cols = RAW_COLUMNS["orders"]
     df = raw.withColumns({
@@ -146,7 +152,7 @@ def clean_orders(raw: DataFrame, products: DataFrame, customers: DataFrame
     issues = [log_issues(df, "orders", "order_id", INVALID_ORDER_TS,
                          F.col("order_timestamp").isNull(), snap)]
     df = df.withColumn("_key", parse_key("order_id"))
-    df = first_per_key(df, "_key")
+    df = _unseen(first_per_key(df, "_key"), already_seen)
     df = df.where(F.col("_key").isNotNull() & F.col("customer_id").isNotNull())
     df = df.withColumns({"_product": parse_key("product_id"), "_customer": parse_key("customer_id")})
 
@@ -229,6 +235,14 @@ def issue_summary(issues: DataFrame) -> DataFrame:
     return issues.groupBy("source", "issue").agg(F.count(F.lit(1)).alias("issue_count"))
 
 
+def _unseen(df: DataFrame, already_seen: DataFrame | None) -> DataFrame:
+    """Rows whose ``_key`` is not in ``already_seen`` (NULL matches NULL)."""
+    if already_seen is None:
+        return df
+    seen = already_seen.select(F.col("_key").alias("__seen")).distinct()
+    return df.join(seen, df["_key"].eqNullSafe(seen["__seen"]), "left_anti")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

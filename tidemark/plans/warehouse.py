@@ -291,3 +291,75 @@ def load_counts(spark: SparkSession, target: str) -> DataFrame:
 def _notify(hook, table: str) -> None:
     if hook is not None:
         hook(table)
+
+
+# Stage hand-off and run reporting ------------------------------------------------------------
+
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def write_json_records(df: DataFrame, path: str) -> None:
+    """Save a table as JSON records: ISO timestamps to the microsecond, exact decimals,
+    NULL as null."""
+    (df.write.mode("overwrite").option("timestampNTZFormat", JSON_TIMESTAMP)
+     .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
+
+
+def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read JSON records back with a fixed schema (never an inferred one)."""
+    return (spark.read.schema(schema).option("timestampNTZFormat", JSON_TIMESTAMP)
+            .option("encoding", "UTF-8").json(path))
+
+
+def json_handoff(spark: SparkSession, cleaned: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Hand the cleaned tables over as JSON and verify that nothing was lost.
+
+    Each table is fixed as Parquet, written as JSON records and read back with its
+    cleaner's schema; the two are compared as bags of rows with ``exceptAll`` both ways.
+    One row per table: ``table_name, rows_written, rows_read, identical``.
+    """
+    out = None
+    for source, df in cleaned.items():
+        table = TABLE_OF[source]
+        schema = CLEAN_SCHEMAS[source]
+        cols = [c.split(" ")[0] for c in schema.split(", ")]
+        written = stage(df.select(*cols), f"{folder}/{table}-parquet")
+        write_json_records(written, f"{folder}/{table}-json")
+        back = read_json_records(spark, f"{folder}/{table}-json", schema)
+
+        def one(frame: DataFrame, name: str) -> DataFrame:
+            return frame.groupBy().count().select(F.lit(table).alias("table_name"),
+                                                  F.col("count").alias(name))
+
+        row = (one(written, "rows_written").join(one(back, "rows_read"), "table_name")
+               .join(one(written.exceptAll(back), "__lost"), "table_name")
+               .join(one(back.exceptAll(written), "__extra"), "table_name")
+               .select("table_name", "rows_written", "rows_read",
+                       ((F.col("__lost") == 0) & (F.col("__extra") == 0)).alias("identical")))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def stage_row_counts(raw: dict[str, DataFrame], run_dir: str, target: str) -> DataFrame:
+    """Rows per source when read, after cleaning, as loaded, and issues logged.
+
+    ``run_dir`` and ``target`` are the run folder and warehouse of a finished
+    :func:`run_etl`, whose staged clean tables and loaded tables are counted.
+    """
+    spark = next(iter(raw.values())).sparkSession
+    issues = read_issue_log(spark, table_location(target, "dq_issues")) \
+        .groupBy("source").agg(F.count(F.lit(1)).alias("issue_count"))
+    out = None
+    for source, df in raw.items():
+        clean = spark.read.parquet(f"{run_dir}/clean_{source}")
+        loaded = spark.read.parquet(table_location(target, TABLE_OF[source]))
+        row = (df.groupBy().count().select(F.lit(source).alias("source"),
+                                           F.col("count").alias("read_rows"))
+               .join(clean.groupBy().count().select(F.lit(source).alias("source"),
+                                                    F.col("count").alias("clean_rows")), "source")
+               .join(loaded.groupBy().count().select(F.lit(source).alias("source"),
+                                                     F.col("count").alias("loaded_rows")), "source"))
+        out = row if out is None else out.unionByName(row)
+    return out.join(issues, "source", "left").select(
+        "source", "read_rows", "clean_rows", "loaded_rows",
+        F.coalesce(F.col("issue_count"), F.lit(0)).cast("bigint").alias("issue_count"))
