@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import matching
 from tidemark.plans import estimates, forecasting, music, quality, retail, warehouse
 from tidemark.session import work_dir
-from tidemark.sources.landing import read_music, read_raw, read_raw_bundle, read_table
+from tidemark.sources.landing import (
+    RAW_TABLES,
+    read_music,
+    read_raw,
+    read_raw_bundle,
+    read_table,
+    table_path,
+)
 
 
 def _m(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -127,8 +134,41 @@ def check_star_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Retail reports over the warehouse a full refresh loads -------------------------------------
 
+_LOADED: dict[tuple, str] = {}
+
+
+def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    """Size and modification time of every file of the five raw tables."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in RAW_TABLES.values():
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def loaded_warehouse(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of a warehouse loaded from ``tables_dir`` by a full refresh.
+
+    The load runs once per input state (file sizes and times) in this process; later
+    reports over the same inputs read the loaded tables instead of cleaning again.
+    """
+    key = (tables_dir, _fingerprint(spark, tables_dir))
+    target = _LOADED.get(key)
+    if target is None or not warehouse.table_exists(spark, f"{target}/fact_events"):
+        target = work_dir(spark, "warehouse")
+        warehouse.run_etl(spark, _raw(spark, tables_dir), target, work_dir(spark, "etl-run"))
+        _LOADED[key] = target
+    return target
+
+
 def _w(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return warehouse.warehouse_frames(_raw(spark, tables_dir))
+    return warehouse.read_warehouse(spark, loaded_warehouse(spark, tables_dir))
 
 
 def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,8 +223,11 @@ def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retail_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load a fresh warehouse under the checkpoint root and return its table row counts."""
+    key = (tables_dir, _fingerprint(spark, tables_dir))
     target = work_dir(spark, "warehouse")
-    return warehouse.run_etl(spark, _raw(spark, tables_dir), target, work_dir(spark, "etl-run"))
+    counts = warehouse.run_etl(spark, _raw(spark, tables_dir), target, work_dir(spark, "etl-run"))
+    _LOADED[key] = target
+    return counts
 
 
 def retail_etl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,9 @@ PHANTOM_CUSTOMER = "phantom customer_id=999999"
 
 PHANTOM_CUSTOMER_ID = 999999
 
+# Optional hook that fixes an intermediate frame, e.g. by writing it to shared storage.
+Materialize = Callable[[DataFrame, str], DataFrame] | None
+
 ISSUE_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("row_id", T.StringType()),
@@ -91,9 +96,9 @@ def first_per_key(df: DataFrame, key: str, order: str = ORDER_COL) -> DataFrame:
                         *[F.col(f"__first.{c}").alias(c) for c in others])
 
 
-def clean_customers(raw: DataFrame, already_seen: DataFrame | None = None
-                    ) -> tuple[DataFrame, DataFrame]:
-    """Phones, then 'missing email' on every row, first row per key, e-mails, names, dates.
+def clean_customers(raw: DataFrame, already_seen: DataFrame | None = None,
+                    materialize: Materialize = None) -> tuple[DataFrame, DataFrame]:
+    """'missing email' on every row, first row per key, then phones, e-mails, names, dates.
 
     A NULL key is kept (as one row); the warehouse constraint check reports it. When
     ``already_seen`` (a one-column frame ``_key`` of customer keys, NULL allowed) is given,
@@ -101,16 +106,19 @@ def clean_customers(raw: DataFrame, already_seen: DataFrame | None = None
     gives the same rows as cleaning them all at once.
     """
     cols = RAW_COLUMNS["customers"]
-    df = raw.withColumn("phone", normalize_phone("phone"))
-    issues = [log_issues(df, "customers", "customer_id", MISSING_EMAIL,
+    issues = [log_issues(raw, "customers", "customer_id", MISSING_EMAIL,
                          F.col("email").isNull(), cols)]
-    df = df.withColumn("_key", parse_key("customer_id"))
+    df = raw.withColumn("_key", parse_key("customer_id"))
     df = _unseen(first_per_key(df, "_key"), already_seen)
+    # Per-row normalisations give the same surviving rows before or after the dedup, so
+    # they run after its shuffle, in parallel and on fewer rows.
     df = df.withColumns({
+        "phone": normalize_phone("phone"),
         "email": normalize_email("email"),
         "full_name": clean_full_name("full_name"),
         "created_at": parse_timestamp("created_at"),
     })
+    df = _materialize(materialize, df, "customers_first")
     issues.append(log_issues(df, "customers", "customer_id", INVALID_CREATED_AT,
                              F.col("created_at").isNull(), cols))
     clean = df.select(F.col("_key").alias("customer_id"), "full_name", "email", "phone", "city",
@@ -118,12 +126,14 @@ def clean_customers(raw: DataFrame, already_seen: DataFrame | None = None
     return clean, _union(issues)
 
 
-def clean_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_products(raw: DataFrame, materialize: Materialize = None
+                   ) -> tuple[DataFrame, DataFrame]:
     """First row per key, numeric price ('missing price' when unparseable), then drop NULL keys."""
     cols = RAW_COLUMNS["products"]
     df = raw.withColumn("_key", parse_key("product_id"))
     df = first_per_key(df, "_key")
     df = df.withColumns({"price": parse_money("price"), "is_active": parse_bool("is_active")})
+    df = _materialize(materialize, df, "products_first")
     issues = log_issues(df, "products", "product_id", MISSING_PRICE, F.col("price").isNull(), cols)
     clean = df.where(F.col("_key").isNotNull()).select(
         F.col("_key").alias("product_id"), "product_name", "category", "price", "currency",
@@ -132,8 +142,9 @@ def clean_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_orders(raw: DataFrame, products: DataFrame, customers: DataFrame,
-                 already_seen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Amounts and times on every row, first row per order, then parent checks.
+                 already_seen: DataFrame | None = None,
+                 materialize: Materialize = None) -> tuple[DataFrame, DataFrame]:
+    """Times on every row, first row per order, amounts, then parent checks.
 
     Rows without an order key or a customer are dropped silently; an unknown or missing
     product is logged and dropped; among the rest an unknown customer is logged and dropped.
@@ -142,19 +153,22 @@ def clean_orders(raw: DataFrame, products: DataFrame, customers: DataFrame,
     ignored.
     """
     cols = RAW_COLUMNS["orders"]
-    df = raw.withColumns({
+    df = raw.withColumn("order_timestamp", parse_timestamp("order_timestamp"))
+    issues = [log_issues(df, "orders", "order_id", INVALID_ORDER_TS,
+                         F.col("order_timestamp").isNull(), cols)]
+    df = df.withColumn("_key", parse_key("order_id"))
+    df = _unseen(first_per_key(df, "_key"), already_seen)
+    df = df.where(F.col("_key").isNotNull() & F.col("customer_id").isNotNull())
+    # Money is parsed after the dedup shuffle, in parallel and on surviving rows only.
+    df = df.withColumns({
         "amount": line_amount("quantity", "unit_price"),
         "unit_price": parse_money("unit_price"),
         "quantity": parse_whole("quantity"),
-        "order_timestamp": parse_timestamp("order_timestamp"),
+        "_product": parse_key("product_id"),
+        "_customer": parse_key("customer_id"),
     })
     snap = cols + ["amount"]
-    issues = [log_issues(df, "orders", "order_id", INVALID_ORDER_TS,
-                         F.col("order_timestamp").isNull(), snap)]
-    df = df.withColumn("_key", parse_key("order_id"))
-    df = _unseen(first_per_key(df, "_key"), already_seen)
-    df = df.where(F.col("_key").isNotNull() & F.col("customer_id").isNotNull())
-    df = df.withColumns({"_product": parse_key("product_id"), "_customer": parse_key("customer_id")})
+    df = _materialize(materialize, df, "orders_first")
 
     product_keys = products.select(F.col("product_id").alias("_product"))
     known_product = df.join(product_keys, "_product", "left_semi")
@@ -173,7 +187,8 @@ def clean_orders(raw: DataFrame, products: DataFrame, customers: DataFrame,
     return clean, _union(issues)
 
 
-def clean_payments(raw: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_payments(raw: DataFrame, orders: DataFrame,
+                   materialize: Materialize = None) -> tuple[DataFrame, DataFrame]:
     """Amounts and times on every row, default method, first row per payment, order check."""
     cols = RAW_COLUMNS["payments"]
     df = raw.withColumn("amount", parse_money("amount"))
@@ -187,6 +202,7 @@ def clean_payments(raw: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFr
     df = first_per_key(df, "_key")
     df = df.where(F.col("_key").isNotNull() & F.col("order_id").isNotNull())
     df = df.withColumn("_order_key", parse_key("order_id"))
+    df = _materialize(materialize, df, "payments_first")
     order_keys = orders.select(F.col("order_id").alias("_order_key"))
     kept = df.join(order_keys, "_order_key", "left_semi")
     issues.append(log_issues(df.join(order_keys, "_order_key", "left_anti"), "payments",
@@ -216,14 +232,20 @@ def clean_events(raw: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataF
     return clean, _union(issues)
 
 
-def clean_bundle(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+def clean_bundle(raw: dict[str, DataFrame], materialize: Materialize = None
+                 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Run the five cleaners; orders check against cleaned parents, payments against cleaned
     orders, so a rejected order also rejects its payments. Returns the cleaned tables and
-    the combined issue log."""
-    customers, i1 = clean_customers(raw["customers"])
-    products, i2 = clean_products(raw["products"])
-    orders, i3 = clean_orders(raw["orders"], products, customers)
-    payments, i4 = clean_payments(raw["payments"], orders)
+    the combined issue log.
+
+    ``materialize(frame, name)`` may write a frame to shared storage and return it read
+    back. Each cleaner passes it the frame right after its deduplication shuffle, so a job
+    that needs both the clean tables and the issue log computes every shuffle once.
+    """
+    customers, i1 = clean_customers(raw["customers"], materialize=materialize)
+    products, i2 = clean_products(raw["products"], materialize=materialize)
+    orders, i3 = clean_orders(raw["orders"], products, customers, materialize=materialize)
+    payments, i4 = clean_payments(raw["payments"], orders, materialize=materialize)
     events, i5 = clean_events(raw["events"], customers)
     cleaned = {"customers": customers, "products": products, "orders": orders,
                "payments": payments, "events": events}
@@ -235,6 +257,10 @@ def issue_summary(issues: DataFrame) -> DataFrame:
     return issues.groupBy("source", "issue").agg(F.count(F.lit(1)).alias("issue_count"))
 
 
+def _materialize(materialize: Materialize, df: DataFrame, name: str) -> DataFrame:
+    return df if materialize is None else materialize(df, name)
+
+
 def _unseen(df: DataFrame, already_seen: DataFrame | None) -> DataFrame:
     """Rows whose ``_key`` is not in ``already_seen`` (NULL matches NULL)."""
     if already_seen is None:

@@ -189,6 +189,11 @@ def table_location(target: str, table: str) -> str:
     return f"{target.rstrip('/')}/{table}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and holds a committed write."""
+    return _exists(spark, path) and _exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -243,7 +248,7 @@ def run_etl(spark: SparkSession, raw: dict[str, DataFrame], target: str, run_dir
     issue log and the violations are written, and no warehouse table is changed.
     """
     create_star_schema(spark, target)
-    cleaned, issues = clean_bundle(raw)
+    cleaned, issues = clean_bundle(raw, materialize=lambda df, name: stage(df, f"{run_dir}/{name}"))
     staged = {TABLE_OF[s]: stage(df.select(*[c.split(" ")[0] for c in CLEAN_SCHEMAS[s].split(", ")]),
                                  f"{run_dir}/clean_{s}")
               for s, df in cleaned.items()}
