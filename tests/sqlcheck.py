@@ -15,7 +15,8 @@ def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     for f in sorted(os.listdir(tables_dir)):
         if f.endswith(".parquet"):
             con.sql(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
-        elif os.path.isdir(os.path.join(tables_dir, f)):
+        elif any(n.endswith(".parquet") for n in os.listdir(os.path.join(tables_dir, f))
+                 if os.path.isdir(os.path.join(tables_dir, f))):
             con.sql(f"CREATE VIEW {f} AS SELECT * FROM read_parquet('{tables_dir}/{f}/*.parquet')")
     return con
 
