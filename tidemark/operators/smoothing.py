@@ -12,8 +12,8 @@ trend ``b``, the season value ``s`` of step t's position and ``e = y_t - (l + b
 year's values minus ``l`` as seasons. The fit error is the sum of ``e^2`` over all steps.
 
 * Fixed parameters run as one SQL ``aggregate`` fold per series, entirely in the JVM.
-* Fitting searches a parameter grid, then a finer grid around the best point, for each
-  series inside ``applyInPandas``: the grid is evaluated at once as NumPy vectors over the
+* Fitting (see :func:`fit_parameters`) searches a parameter grid, then finer grids around
+  the best point, for each series inside ``applyInPandas``: the grid is evaluated at once as NumPy vectors over the
   months, which a SQL fold cannot express without multiplying every series by the grid.
   Series are spread over tasks by key; each task holds only its own series.
 """
@@ -118,14 +118,20 @@ def with_rounded(df: DataFrame, value: str, out: str) -> DataFrame:
 
 # Fitting -----------------------------------------------------------------------------------
 
-def _run(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray):
-    """Vectorised fold over parameter vectors; returns sse, level, trend, seasons (G x 12)."""
+def _run(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray,
+         burn_in: int = 0):
+    """Vectorised fold over parameter vectors.
+
+    Returns the squared error over all steps, the squared error over the steps from
+    ``burn_in`` on, and the final level, trend and seasons (G x 12).
+    """
     g = alpha.shape[0]
     l0 = y[:PERIOD].mean()
     level = np.full(g, l0)
     trend = np.full(g, (y[PERIOD:2 * PERIOD].mean() - l0) / PERIOD)
     seasons = np.tile(y[:PERIOD] - l0, (g, 1))
     sse = np.zeros(g)
+    tail = np.zeros(g)
     ab = alpha * beta
     for t, yt in enumerate(y):
         pos = t % PERIOD
@@ -134,7 +140,9 @@ def _run(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray):
         trend = trend + ab * e
         seasons[:, pos] = seasons[:, pos] + gamma * e
         sse = sse + e * e
-    return sse, level, trend, seasons
+        if t >= burn_in:
+            tail = tail + e * e
+    return sse, tail, level, trend, seasons
 
 
 def _grid(lo: np.ndarray, hi: np.ndarray, steps: int) -> np.ndarray:
@@ -143,25 +151,33 @@ def _grid(lo: np.ndarray, hi: np.ndarray, steps: int) -> np.ndarray:
     return np.clip(mesh, 0.0, 1.0)
 
 
-def fit_parameters(y: np.ndarray, steps: int = 11, refine_rounds: int = 2) -> tuple:
-    """Least-squares (alpha, beta, gamma) by grid search and two finer grids around the best.
+def fit_parameters(y: np.ndarray, steps: int = 11, refine_rounds: int = 3) -> tuple:
+    """Smoothing parameters by least squared one-step error, found by nested grid search.
 
-    The fixed default point is always among the candidates, so the fit is never worse than
-    the defaults. Ties go to the candidate found first.
+    The start state is estimated from the first two seasons, so the errors of those months
+    mostly measure the start-up, not the parameters. The search therefore minimises the
+    squared one-step error of the months after them, among parameters whose error over the
+    whole series does not exceed that of the defaults (alpha 0.3, beta 0.1, gamma 0.2).
+    A series of exactly two seasons has no later months; there the whole-series error is
+    minimised. Each round searches a finer grid around the best point so far; ties go to
+    the candidate found first. Returns ``(alpha, beta, gamma, sse, level, trend, seasons)``
+    with ``sse`` over the whole series.
     """
-    cands = np.vstack([[DEFAULT_ALPHA, DEFAULT_BETA, DEFAULT_GAMMA],
-                       _grid(np.zeros(3), np.ones(3), steps)])
-    best, best_sse = None, np.inf
+    burn_in = 2 * PERIOD if len(y) > 2 * PERIOD else 0
+    default = np.array([[DEFAULT_ALPHA, DEFAULT_BETA, DEFAULT_GAMMA]])
+    limit = _run(y, default[:, 0], default[:, 1], default[:, 2], burn_in)[0][0]
+    cands = np.vstack([default, _grid(np.zeros(3), np.ones(3), steps)])
+    best, best_score = default[0].copy(), np.inf
     width = 1.0 / (steps - 1)
     for _ in range(refine_rounds + 1):
-        sse, *_ = _run(y, cands[:, 0], cands[:, 1], cands[:, 2])
-        sse = np.where(np.isfinite(sse), sse, np.inf)
-        i = int(np.argmin(sse))
-        if sse[i] < best_sse:
-            best, best_sse = cands[i].copy(), float(sse[i])
+        sse, tail, *_ = _run(y, cands[:, 0], cands[:, 1], cands[:, 2], burn_in)
+        score = np.where(np.isfinite(sse) & (sse <= limit), tail, np.inf)
+        i = int(np.argmin(score))
+        if score[i] < best_score:
+            best, best_score = cands[i].copy(), float(score[i])
         cands = _grid(best - width, best + width, steps)
         width = width * 2.0 / (steps - 1)
-    sse, level, trend, seasons = _run(y, best[:1], best[1:2], best[2:3])
+    sse, _, level, trend, seasons = _run(y, best[:1], best[1:2], best[2:3], burn_in)
     return (float(best[0]), float(best[1]), float(best[2]), float(sse[0]), float(level[0]),
             float(trend[0]), [float(v) for v in seasons[0]])
 
