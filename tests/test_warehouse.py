@@ -86,9 +86,10 @@ def test_full_refresh_is_repeatable_and_restartable(spark):
         if len(seen) == 3:
             raise Stop(table)
 
+    run = work_dir(spark, "t-run")
     with pytest.raises(Stop):
-        warehouse.run_etl(spark, raw, other, work_dir(spark, "t-run"), after_write=stop_after_three)
-    again = sorted(tuple(r) for r in warehouse.run_etl(spark, raw, other, work_dir(spark, "t-run")).collect())
+        warehouse.run_etl(spark, raw, other, run, after_write=stop_after_three)
+    again = sorted(tuple(r) for r in warehouse.run_etl(spark, raw, other, run, resume=True).collect())
     assert again == counts
     assert _tables(spark, other) == first
 

@@ -134,7 +134,7 @@ def check_star_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Retail reports over the warehouse a full refresh loads -------------------------------------
 
-_LOADED: dict[tuple, str] = {}
+_LOADED: dict[tuple, tuple[str, str]] = {}
 
 
 def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
@@ -152,23 +152,23 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
     return tuple(sorted(out))
 
 
-def loaded_warehouse(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of a warehouse loaded from ``tables_dir`` by a full refresh.
+def loaded_warehouse(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Warehouse folder and run folder of a full refresh from ``tables_dir``.
 
     The load runs once per input state (file sizes and times) in this process; later
     reports over the same inputs read the loaded tables instead of cleaning again.
     """
     key = (tables_dir, _fingerprint(spark, tables_dir))
-    target = _LOADED.get(key)
-    if target is None or not warehouse.table_exists(spark, f"{target}/fact_events"):
-        target = work_dir(spark, "warehouse")
-        warehouse.run_etl(spark, _raw(spark, tables_dir), target, work_dir(spark, "etl-run"))
-        _LOADED[key] = target
-    return target
+    found = _LOADED.get(key)
+    if found is None or not warehouse.table_exists(spark, f"{found[0]}/fact_events"):
+        found = (work_dir(spark, "warehouse"), work_dir(spark, "etl-run"))
+        warehouse.run_etl(spark, _raw(spark, tables_dir), *found)
+        _LOADED[key] = found
+    return found
 
 
 def _w(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return warehouse.read_warehouse(spark, loaded_warehouse(spark, tables_dir))
+    return warehouse.read_warehouse(spark, loaded_warehouse(spark, tables_dir)[0])
 
 
 def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,9 +224,9 @@ def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retail_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load a fresh warehouse under the checkpoint root and return its table row counts."""
     key = (tables_dir, _fingerprint(spark, tables_dir))
-    target = work_dir(spark, "warehouse")
-    counts = warehouse.run_etl(spark, _raw(spark, tables_dir), target, work_dir(spark, "etl-run"))
-    _LOADED[key] = target
+    target, run_dir = work_dir(spark, "warehouse"), work_dir(spark, "etl-run")
+    counts = warehouse.run_etl(spark, _raw(spark, tables_dir), target, run_dir)
+    _LOADED[key] = (target, run_dir)
     return counts
 
 
@@ -298,15 +298,16 @@ def approx_song_listen_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stage_json_handoff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned, _ = _cleaned(spark, tables_dir)
+    """Hand the cleaned tables of a load over as JSON and check nothing was lost."""
+    _, run_dir = loaded_warehouse(spark, tables_dir)
+    cleaned = warehouse.read_staged_clean(spark, run_dir)
     return warehouse.json_handoff(spark, cleaned, work_dir(spark, "handoff"))
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _raw(spark, tables_dir)
-    target, run_dir = work_dir(spark, "warehouse"), work_dir(spark, "etl-run")
-    warehouse.run_etl(spark, raw, target, run_dir)
-    return warehouse.stage_row_counts(raw, run_dir, target)
+    """Rows read, cleaned and loaded per source, and issues logged, for a full refresh."""
+    target, run_dir = loaded_warehouse(spark, tables_dir)
+    return warehouse.stage_row_counts(_raw(spark, tables_dir), run_dir, target)
 
 
 def write_issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -224,21 +224,34 @@ def read_issue_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ISSUE_SCHEMA).option("encoding", "UTF-8").json(path)
 
 
+def read_staged_clean(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    """The cleaned tables a run staged, keyed by source name."""
+    return {s: spark.read.schema(schema).parquet(f"{run_dir}/clean_{s}")
+            for s, schema in CLEAN_SCHEMAS.items()}
+
+
 def read_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The five loaded tables."""
     return {t: spark.read.schema(s).parquet(table_location(target, t))
             for t, s in WAREHOUSE_SCHEMAS.items()}
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write a frame to the run folder and read it back, fixing its content."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stage(df: DataFrame, path: str, resume: bool = False) -> DataFrame:
+    """Write a frame to the run folder and read it back, fixing its content.
+
+    With ``resume``, a frame an earlier attempt already committed at ``path`` is read back
+    instead of being computed again.
+    """
+    spark = df.sparkSession
+    if not (resume and table_exists(spark, path)):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_etl(spark: SparkSession, raw: dict[str, DataFrame], target: str, run_dir: str,
             strict: bool = False,
-            after_write: Callable[[str], None] | None = None) -> DataFrame:
+            after_write: Callable[[str], None] | None = None,
+            resume: bool = False) -> DataFrame:
     """Full refresh of the warehouse at ``target`` from the raw exports.
 
     ``run_dir`` is a folder for this run's staged tables, on storage every executor can
@@ -246,17 +259,22 @@ def run_etl(spark: SparkSession, raw: dict[str, DataFrame], target: str, run_dir
     hook for progress reporting). Returns one row per written table with its row count.
     In strict mode any constraint violation raises :class:`ConstraintViolation` after the
     issue log and the violations are written, and no warehouse table is changed.
+
+    ``resume`` restarts a stopped run on the same input in the same ``run_dir``: frames the
+    stopped attempt committed there are read back instead of recomputed, and every
+    warehouse table is written again, so the result equals one uninterrupted run.
     """
     create_star_schema(spark, target)
-    cleaned, issues = clean_bundle(raw, materialize=lambda df, name: stage(df, f"{run_dir}/{name}"))
+    cleaned, issues = clean_bundle(
+        raw, materialize=lambda df, name: stage(df, f"{run_dir}/{name}", resume))
     staged = {TABLE_OF[s]: stage(df.select(*[c.split(" ")[0] for c in CLEAN_SCHEMAS[s].split(", ")]),
-                                 f"{run_dir}/clean_{s}")
+                                 f"{run_dir}/clean_{s}", resume)
               for s, df in cleaned.items()}
-    issues = stage(issues, f"{run_dir}/issues")
+    issues = stage(issues, f"{run_dir}/issues", resume)
     write_issue_log(issues, table_location(target, "dq_issues"))
     _notify(after_write, "dq_issues")
 
-    violations = stage(check_star_constraints(staged), f"{run_dir}/violations")
+    violations = stage(check_star_constraints(staged), f"{run_dir}/violations", resume)
     if strict:
         violations.write.mode("overwrite").parquet(table_location(target, "violations"))
         _notify(after_write, "violations")
