@@ -11,7 +11,7 @@ answer; it roughly doubles the distance covered per round on long chains.
 * Transitive reach: rounds with jumping until no label changes.
 * Components: the same on the undirected edge list.
 
-The driver only keeps the round number and the count of changed labels. Labels are
+The driver only keeps the round number and whether any label changed. Labels are
 checkpointed every round to the shared checkpoint folder, which bounds the lineage and
 lets a lost executor's work be recomputed from the last round. Hub nodes show up as hot
 join keys; adaptive execution splits those partitions.
@@ -44,15 +44,15 @@ def _nodes(users: DataFrame, user_id: str, edges: DataFrame) -> DataFrame:
 
 
 def _step(labels: DataFrame, edges: DataFrame, jump: bool) -> DataFrame:
-    """One round: labels (v, m) -> (v, m')."""
+    """One round: labels (v, m) -> (v, m', previous m)."""
     via_edges = (edges.join(labels.select(F.col("v").alias("b"), F.col("m").alias("mb")), "b")
                  .groupBy("a").agg(F.min("mb").alias("me")).withColumnRenamed("a", "v"))
     out = labels.join(via_edges, "v", "left") \
-        .select("v", F.least("m", F.coalesce("me", "m")).alias("m"))
+        .select("v", F.least("m", F.coalesce("me", "m")).alias("m"), F.col("m").alias("prev"))
     if jump:
         target = labels.select(F.col("v").alias("jm"), F.col("m").alias("mm"))
         out = out.join(target, out["m"] == target["jm"], "left") \
-            .select("v", F.least("m", F.coalesce("mm", "m")).alias("m"))
+            .select("v", F.least("m", F.coalesce("mm", "m")).alias("m"), "prev")
     return out
 
 
@@ -72,13 +72,12 @@ def min_reachable_label(users: DataFrame, links: DataFrame, user_id: str = "id",
     labels = _nodes(users, user_id, edges).select("v", F.col("v").alias("m")).checkpoint(eager=True)
     if max_hops is not None:
         for _ in range(max_hops):
-            labels = _step(labels, edges, jump=False).checkpoint(eager=True)
+            labels = _step(labels, edges, jump=False).drop("prev").checkpoint(eager=True)
     else:
         for _ in range(max_rounds):
             nxt = _step(labels, edges, jump=True).checkpoint(eager=True)
-            changed = nxt.join(labels.withColumnRenamed("m", "old"), "v") \
-                .where(F.col("m") != F.col("old")).limit(1).count()
-            labels = nxt
+            changed = nxt.where(F.col("m") != F.col("prev")).limit(1).count()
+            labels = nxt.drop("prev")
             if changed == 0:
                 break
         else:
