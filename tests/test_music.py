@@ -27,6 +27,7 @@ REPORTS = {
     "album_collab_counts": music_sql.ALBUM_COLLAB_COUNTS_SQL,
     "region_top_songs": music_sql.REGION_TOP_SONGS_SQL,
     "unplayed_songs": music_sql.UNPLAYED_SONGS_SQL,
+    "genre_share_by_region_month": music_sql.GENRE_SHARE_BY_REGION_MONTH_SQL,
 }
 
 

@@ -23,6 +23,7 @@ REPORTS = {
     "customer_activity_summary": retail_sql.CUSTOMER_ACTIVITY_SUMMARY_SQL,
     "event_type_counts_by_month": retail_sql.EVENT_TYPE_COUNTS_BY_MONTH_SQL,
     "payment_method_mix": retail_sql.PAYMENT_METHOD_MIX_SQL,
+    "payment_settlement_by_month": retail_sql.PAYMENT_SETTLEMENT_BY_MONTH_SQL,
 }
 
 _LOADED = {}

@@ -315,3 +315,11 @@ def write_issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "issue-log")
     warehouse.write_issue_log(_cleaned(spark, tables_dir)[1], path)
     return warehouse.read_issue_log(spark, path)
+
+
+def payment_settlement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.payment_settlement_by_month(_w(spark, tables_dir))
+
+
+def genre_share_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return music.genre_share_by_region_month(_m(spark, tables_dir))

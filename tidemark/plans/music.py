@@ -174,3 +174,20 @@ def played_song_positions(m: dict[str, DataFrame]) -> DataFrame:
     """Per-song play counts with their 0-based position by plays descending, song id."""
     return global_positions(song_listen_counts(m), [F.desc("listens"), F.asc("song_id")],
                             out="position", total="n_songs")
+
+
+def genre_share_by_region_month(m: dict[str, DataFrame]) -> DataFrame:
+    """Each genre's share of a region's genre-counted plays per month.
+
+    Plays are counted per genre as in :func:`genre_region_listens`; undated plays and plays
+    without a region are left out. The share divides by the region-month total over all
+    genres, so shares of one region and month sum to one. The window runs over the small
+    aggregated table (regions x months x genres), never over raw plays.
+    """
+    logs = m["listening_logs"].where(F.col("region").isNotNull() & F.col("listen_time").isNotNull()) \
+        .withColumn("year_month", year_month("listen_time"))
+    named = _genre_plays({**m, "listening_logs": logs}, ["region", "year_month"])
+    per_genre = named.groupBy("region", "year_month", "genre_id", "genre") \
+        .agg(F.sum("plays").alias("listens"))
+    total = Window.partitionBy("region", "year_month")
+    return per_genre.withColumn("share", F.col("listens") / F.sum("listens").over(total))

@@ -122,3 +122,17 @@ UNPLAYED_SONGS_SQL = """
 SELECT s.song_id, s.album_id FROM songs s
 WHERE NOT EXISTS (SELECT 1 FROM listening_logs l WHERE l.song_id = s.song_id)
 """
+
+GENRE_SHARE_BY_REGION_MONTH_SQL = """
+SELECT region, year_month, genre_id, genre, listens,
+       listens / sum(listens) OVER (PARTITION BY region, year_month) AS share
+FROM (
+  SELECT l.region, strftime(l.listen_time, '%Y-%m') AS year_month, g.genre_id, g.name AS genre,
+         count(*) AS listens
+  FROM listening_logs l
+  JOIN songs s ON s.song_id = l.song_id
+  JOIN song_genres sg ON sg.song_id = l.song_id
+  JOIN genres g ON g.genre_id = sg.genre_id
+  WHERE l.region IS NOT NULL AND l.listen_time IS NOT NULL
+  GROUP BY 1, 2, 3, 4)
+"""

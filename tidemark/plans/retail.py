@@ -149,3 +149,18 @@ def event_type_counts_by_month(w: dict[str, DataFrame]) -> DataFrame:
 def payment_method_mix(w: dict[str, DataFrame]) -> DataFrame:
     return (w["fact_payments"].groupBy("payment_method")
             .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").alias("amount_total")))
+
+
+def payment_settlement_by_month(w: dict[str, DataFrame]) -> DataFrame:
+    """Per month of dated, counted orders: how many orders, how many are fully paid, and
+    the settled share. An order is settled when its payments sum exactly to its amount;
+    orders without payments or with a NULL amount are unsettled."""
+    rec = payment_order_reconciliation(w).select("order_id", "settled")
+    orders = w["fact_orders"].where(counted() & F.col("order_timestamp").isNotNull()) \
+        .select("order_id", year_month("order_timestamp").alias("year_month"))
+    joined = orders.join(rec, "order_id")
+    out = joined.groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum(F.coalesce(F.col("settled"), F.lit(False)).cast("bigint")).alias("settled_count"))
+    return out.withColumn("settled_share", F.col("settled_count") / F.col("order_count")) \
+        .orderBy("year_month")

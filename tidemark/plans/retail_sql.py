@@ -102,3 +102,14 @@ PAYMENT_METHOD_MIX_SQL = """
 SELECT payment_method, count(*) AS payment_count, CAST(sum(amount) AS DECIMAL(20,2)) AS amount_total
 FROM fact_payments GROUP BY 1
 """
+
+PAYMENT_SETTLEMENT_BY_MONTH_SQL = f"""
+SELECT strftime(o.order_timestamp, '%Y-%m') AS year_month, count(*) AS order_count,
+       CAST(sum(CASE WHEN p.paid = o.amount THEN 1 ELSE 0 END) AS BIGINT) AS settled_count,
+       sum(CASE WHEN p.paid = o.amount THEN 1 ELSE 0 END) / count(*) AS settled_share
+FROM fact_orders o
+LEFT JOIN (SELECT order_id, sum(amount) AS paid FROM fact_payments GROUP BY order_id) p
+  ON p.order_id = o.order_id
+WHERE o.order_timestamp IS NOT NULL AND {_COUNTED}
+GROUP BY 1 ORDER BY 1
+"""
