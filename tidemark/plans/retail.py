@@ -7,7 +7,7 @@
 
 An order "counts" unless its status is NULL or exactly ``cancelled``: case and spaces
 matter, so ``Cancelled`` counts. Money sums widen to ``decimal(20,2)``. Descending money
-orders put NULL first, as the original reports did. Every top-k adds the entity id as a
+orders put NULL first, as relational databases do by default. Every top-k adds the entity id as a
 tie-breaker so results are deterministic. Aggregation always happens before joins to the
 dimensions, and the hot customer and product are absorbed by map-side partial aggregation.
 """
