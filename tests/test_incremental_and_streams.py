@@ -107,5 +107,8 @@ def test_retail_streams_match_batch_cleaning(spark):
     assert quarantined + events.count() == raw["events"].count()
     assert _bag(activity) == _bag(retail.latest_event_per_customer({"fact_events": events}))
     assert _bag(accepted_orders) == _bag(orders)
+    _, order_issues = quality.clean_orders(raw["orders"], products, customers)
+    assert _bag(retail_streams.order_stream_issues(spark, out_o).select("source", "row_id", "issue")) == \
+        _bag(order_issues.select("source", "row_id", "issue"))
     assert _bag(retail_streams.monthly_revenue_from_stream(spark, out_o)) == \
         _bag(retail.monthly_revenue({"fact_orders": orders}))
