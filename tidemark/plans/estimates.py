@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.plans.music import _genre_plays, song_listen_counts
+from tidemark.plans.music import genre_plays, song_listen_counts
 
 SKETCH_ACCURACY = 100_000
 
@@ -81,7 +81,7 @@ def approx_genre_region_listens_sampled(m: dict[str, DataFrame],
     1%, so its estimate falls within 5% of the truth far more often than 99 times in 100.
     """
     sample = m["listening_logs"].sample(fraction=fraction)
-    named = _genre_plays({**m, "listening_logs": sample}, ["region"])
+    named = genre_plays({**m, "listening_logs": sample}, ["region"])
     return (named.groupBy("genre_id", "genre", "region")
             .agg((F.sum("plays") / F.lit(fraction)).cast("double").alias("est_listens"))
             .select("genre", "region", "est_listens"))

@@ -35,7 +35,7 @@ def monthly_listens_by_region(m: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_listens")))
 
 
-def _genre_plays(m: dict[str, DataFrame], extra: list[str]) -> DataFrame:
+def genre_plays(m: dict[str, DataFrame], extra: list[str]) -> DataFrame:
     """Plays per (genre_id, genre, *extra): each play counts once per bridge row."""
     per_song = (m["listening_logs"].groupBy("song_id", *extra)
                 .agg(F.count(F.lit(1)).alias("plays")))
@@ -46,7 +46,7 @@ def _genre_plays(m: dict[str, DataFrame], extra: list[str]) -> DataFrame:
 
 def genre_region_listens(m: dict[str, DataFrame]) -> DataFrame:
     """Plays per genre and region in long form, most played first."""
-    named = _genre_plays(m, ["region"])
+    named = genre_plays(m, ["region"])
     out = (named.groupBy("genre_id", "genre", "region")
            .agg(F.sum("plays").alias("total_listens")))
     return out.select("genre", "region", "total_listens").orderBy(F.desc("total_listens"))
@@ -55,7 +55,7 @@ def genre_region_listens(m: dict[str, DataFrame]) -> DataFrame:
 def genre_monthly_listens(m: dict[str, DataFrame]) -> DataFrame:
     """Plays per genre and calendar month (NULL month for undated plays)."""
     logs = m["listening_logs"].withColumn("year_month", year_month("listen_time"))
-    named = _genre_plays({**m, "listening_logs": logs}, ["year_month"])
+    named = genre_plays({**m, "listening_logs": logs}, ["year_month"])
     return (named.groupBy("genre_id", "genre", "year_month")
             .agg(F.sum("plays").alias("total_listens")))
 
@@ -186,7 +186,7 @@ def genre_share_by_region_month(m: dict[str, DataFrame]) -> DataFrame:
     """
     logs = m["listening_logs"].where(F.col("region").isNotNull() & F.col("listen_time").isNotNull()) \
         .withColumn("year_month", year_month("listen_time"))
-    named = _genre_plays({**m, "listening_logs": logs}, ["region", "year_month"])
+    named = genre_plays({**m, "listening_logs": logs}, ["region", "year_month"])
     per_genre = named.groupBy("region", "year_month", "genre_id", "genre") \
         .agg(F.sum("plays").alias("listens"))
     total = Window.partitionBy("region", "year_month")
