@@ -120,15 +120,17 @@ def clean_site_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir)[1]
+    """The issue log of the cleaning run that loaded the warehouse."""
+    return warehouse.read_staged_issues(spark, loaded_warehouse(spark, tables_dir)[1])
 
 
 def dq_issue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.issue_summary(_cleaned(spark, tables_dir)[1])
+    return quality.issue_summary(dq_issue_log(spark, tables_dir))
 
 
 def check_star_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned, _ = _cleaned(spark, tables_dir)
+    """Constraint violations of the cleaned tables staged by the loading run."""
+    cleaned = warehouse.read_staged_clean(spark, loaded_warehouse(spark, tables_dir)[1])
     return warehouse.check_star_constraints(warehouse.by_table(cleaned))
 
 
@@ -313,7 +315,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the issue log to a log folder (replacing what was there) and read it back."""
     path = work_dir(spark, "issue-log")
-    warehouse.write_issue_log(_cleaned(spark, tables_dir)[1], path)
+    warehouse.write_issue_log(dq_issue_log(spark, tables_dir), path)
     return warehouse.read_issue_log(spark, path)
 
 

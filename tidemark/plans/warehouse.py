@@ -224,6 +224,11 @@ def read_issue_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ISSUE_SCHEMA).option("encoding", "UTF-8").json(path)
 
 
+def read_staged_issues(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The issue log a run staged."""
+    return spark.read.schema(ISSUE_SCHEMA).parquet(f"{run_dir}/issues")
+
+
 def read_staged_clean(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
     """The cleaned tables a run staged, keyed by source name."""
     return {s: spark.read.schema(schema).parquet(f"{run_dir}/clean_{s}")
