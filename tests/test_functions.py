@@ -1,4 +1,7 @@
-"""Column functions against plain-Python statements of the same rules."""
+"""Column functions against plain-Python statements of the same rules.
+
+Names, phone numbers and e-mail addresses below are made up for the tests.
+"""
 
 from __future__ import annotations
 
