@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -80,3 +81,15 @@ def test_random_graphs(spark, links):
     assert {r.id: r.new_id for r in graph.resolve_ids_recursive(u, l).collect()} == _reach(users, links)
     assert {r.id: r.new_id for r in graph.resolve_ids_components(u, l).collect()} == \
         _reach(users, links, undirected=True)
+
+
+def test_long_path_with_shuffled_ids_needs_few_rounds(spark):
+    order = list(range(1000))
+    random.Random(5).shuffle(order)
+    u, l = _frames(spark, order, list(zip(order, order[1:])))
+    got = {r.id: r.new_id for r in graph.resolve_ids_components(u, l, max_rounds=20).collect()}
+    assert got == dict.fromkeys(order, 0)
+    least, want = 1000, {}
+    for node in reversed(order):
+        least = want[node] = min(least, node)
+    assert {r.id: r.new_id for r in graph.resolve_ids_recursive(u, l, max_rounds=11).collect()} == want
