@@ -8,13 +8,16 @@ sentence scores, which then locate the offending sentences.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tidemark.llm.corpus import fold, id_and_text, read_table, staged, text_batches
 
@@ -117,6 +120,22 @@ def sentence_scores(text: str, model: dict[str, float]) -> list[tuple[float, int
     return out
 
 
+def _any_of(sentences: list[tuple[float, int, int]]) -> float:
+    """The noisy-or of sentence scores."""
+    return 1 - math.prod(1 - p for p, *_ in sentences)
+
+
+def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score under one half, all columns kept; a missing text stays."""
+    model = fit(labelled_documents(docs, labels))
+
+    @F.pandas_udf(DoubleType())
+    def toxicity(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: _any_of(sentence_scores(t or "", model))).astype(float)
+
+    return docs.where(toxicity(F.col("text")) < 0.5)
+
+
 def score(docs: DataFrame, model: dict[str, float]) -> DataFrame:
     """``doc_id, score, worst_start, worst_end, n_offending`` of every whole text.
 
@@ -128,11 +147,8 @@ def score(docs: DataFrame, model: dict[str, float]) -> DataFrame:
             rows = []
             for text in batch.column("text").to_pylist():
                 found = sentence_scores(text, model)
-                harmless = 1.0
-                for p, *_ in found:
-                    harmless *= 1 - p
                 worst = max(found, default=(0, None, None), key=lambda x: x[0])
-                rows.append((1 - harmless, *worst[1:], sum(x[0] >= 0.5 for x in found)))
+                rows.append((_any_of(found), *worst[1:], sum(x[0] >= 0.5 for x in found)))
             scores, starts, ends, n = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(starts, pa.int64()),
