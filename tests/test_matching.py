@@ -6,31 +6,31 @@ from tidemark.operators.matching import dedup_homoglyph_names, duplicate_pairs
 
 
 def test_homoglyph_groups(spark):
-    # Made-up names; the Latin letters are written as escapes because they look Cyrillic.
+    # Names made up for this test. Latin letters that look Cyrillic are written as escapes.
     rows = [
-        ("1", "Иван"),
-        ("2", "Ива\x6e"),
-        ("3", "Ив\x61н"),
-        ("4", "Мария"),
-        ("5", "\x4d\x61\x70ия"),
-        ("6", "П\x61в\x65л"),
-        ("7", None),
-        ("x", "Иван"),
-        ("8", "  Иван\t"),
+        ("14", "Оксана Роева"),
+        ("11", "\x4fксан\x61 Роев\x61"),
+        ("12", "\tОксана \x50о\x65ва "),
+        ("20", "Тарас"),
+        ("19", "\x54\x61р\x61с"),
+        ("31", "Тарасов"),
+        ("40", None),
+        ("n/a", "Тарас"),
     ]
     df = spark.createDataFrame(rows, "customer_id string, full_name string")
-    got = sorted((r.id, r.new_id, r.name_cleaned) for r in dedup_homoglyph_names(df).collect())
-    assert got == [(1, 1, "Иван"), (2, 1, "Иван"), (3, 1, "Иван"), (4, 4, "Мария"),
-                   (5, 4, "Мария"), (6, 6, "Павел"), (7, None, None), (8, 1, "Иван")]
+    got = {r.id: (r.new_id, r.name_cleaned) for r in dedup_homoglyph_names(df).collect()}
+    assert got == {11: (11, "Оксана Роева"), 12: (11, "Оксана Роева"), 14: (11, "Оксана Роева"),
+                   19: (19, "Тарас"), 20: (19, "Тарас"), 31: (31, "Тарасов"), 40: (None, None)}
 
 
 def test_duplicate_pairs(spark):
-    rows = [("1", "Air 15", "laptop"), ("2", "Air 15", "laptop"), ("3", "Air 15", "laptop"),
-            ("3", "Air 15", "laptop"), ("4", "Lumeo", "camera"), ("5", "Lumeo", "phone"),
-            ("6", None, "laptop"), ("7", None, "laptop"), ("8", "Air 15 ", "laptop")]
+    # Products made up for this test: one sold under three ids, and near misses of it.
+    rows = [("90", "Kettle K2", "kitchen"), ("7", "Kettle K2", "kitchen"), ("55", "Kettle K2", "kitchen"),
+            ("7", "Kettle K2", "kitchen"), ("8", "Kettle K2", "camping"), ("9", "kettle K2", "kitchen"),
+            ("10", None, "kitchen"), ("11", None, "kitchen"), ("12", "Kettle K2", None)]
     df = spark.createDataFrame(rows, "product_id string, product_name string, category string")
-    got = [tuple(r) for r in duplicate_pairs(df).collect()]
-    assert got == [(1, 2, "laptop"), (1, 3, "laptop"), (2, 3, "laptop")]
+    assert sorted(tuple(r) for r in duplicate_pairs(df).collect()) == [
+        (7, 55, "kitchen"), (7, 90, "kitchen"), (55, 90, "kitchen")]
 
 
 def test_pair_count_law(spark):

@@ -14,7 +14,6 @@ from tidemark.sources.landing import read_music
 REPORTS = {
     "monthly_listens": music_sql.MONTHLY_LISTENS_SQL,
     "monthly_listens_by_region": music_sql.MONTHLY_LISTENS_BY_REGION_SQL,
-    "genre_region_listens": music_sql.GENRE_REGION_LISTENS_SQL,
     "genre_monthly_listens": music_sql.GENRE_MONTHLY_LISTENS_SQL,
     "song_listen_counts": music_sql.SONG_LISTEN_COUNTS_SQL,
     "song_listen_quintiles": music_sql.SONG_LISTEN_QUINTILES_SQL,
@@ -22,9 +21,6 @@ REPORTS = {
     "top_album_per_genre": music_sql.TOP_ALBUM_PER_GENRE_SQL,
     "top_hit_artist": music_sql.TOP_HIT_ARTIST_SQL,
     "hit_songs_per_artist": music_sql.HIT_SONGS_PER_ARTIST_SQL,
-    "top_collab_album": music_sql.TOP_COLLAB_ALBUM_SQL,
-    "collab_songs": music_sql.COLLAB_SONGS_SQL,
-    "album_collab_counts": music_sql.ALBUM_COLLAB_COUNTS_SQL,
     "region_top_songs": music_sql.REGION_TOP_SONGS_SQL,
     "unplayed_songs": music_sql.UNPLAYED_SONGS_SQL,
     "genre_share_by_region_month": music_sql.GENRE_SHARE_BY_REGION_MONTH_SQL,

@@ -74,8 +74,14 @@ def parse_whole(c) -> Column:
 
 
 def line_amount(quantity, unit_price) -> Column:
-    """Exact product of two parsed numbers, rounded half-up to cents; NULL if either is."""
-    return round_cents(parse_number_exact(quantity) * parse_number_exact(unit_price))
+    """Exact product of two parsed numbers, rounded half-up to cents; NULL if either is.
+
+    Factors under a billion are multiplied with all their decimals. Larger ones have fewer
+    decimals in common; a product that no decimal can hold gives NULL.
+    """
+    q, p = parse_number_exact(quantity), parse_number_exact(unit_price)
+    exact = q.try_cast("decimal(19,10)") * p.try_cast("decimal(19,10)")
+    return F.coalesce(round_cents(exact), round_cents(F.try_multiply(q, p)))
 
 
 def parse_bool(c) -> Column:

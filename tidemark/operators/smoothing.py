@@ -152,14 +152,13 @@ def fit_parameters(y: np.ndarray, steps: int = 11, refine_rounds: int = 3) -> tu
 
     The start state is estimated from the first two seasons, so the errors of those months
     mostly measure the start-up, not the parameters. The search therefore minimises the
-    squared one-step error of the months after them, among parameters whose error over the
+    squared one-step error of the last twelve months, among parameters whose error over the
     whole series does not exceed that of the defaults (alpha 0.3, beta 0.1, gamma 0.2).
-    A series of exactly two seasons has no later months; there the whole-series error is
-    minimised. Each round searches a finer grid around the best point so far; ties go to
+    Each round searches a finer grid around the best point so far; ties go to
     the candidate found first. Returns ``(alpha, beta, gamma, sse, level, trend, seasons)``
     with ``sse`` over the whole series.
     """
-    burn_in = 2 * PERIOD if len(y) > 2 * PERIOD else 0
+    burn_in = len(y) - PERIOD
     default = np.array([[DEFAULT_ALPHA, DEFAULT_BETA, DEFAULT_GAMMA]])
     limit = _run(y, default[:, 0], default[:, 1], default[:, 2], burn_in)[0][0]
     cands = np.vstack([default, _grid(np.zeros(3), np.ones(3), steps)])

@@ -48,28 +48,15 @@ def approx_song_listen_quantiles(m: dict[str, DataFrame],
                                          F.col("z.listens").cast("bigint").alias("listens"))
 
 
-def approx_heavy_hitter_songs(m: dict[str, DataFrame], share: float = 0.01,
-                              sample_rows: int = 200_000) -> DataFrame:
+def approx_heavy_hitter_songs(m: dict[str, DataFrame], share: float = 0.01) -> DataFrame:
     """Songs holding at least ``share`` of all plays, with their play counts.
 
-    A uniform sample of about ``sample_rows`` rows nominates songs with at least half the
-    share in the sample; at most ``2 / share`` songs can qualify, so the candidate list has
-    a proven size bound and is broadcast. Their plays are then counted exactly over the
-    full log, and songs below 95% of the share are dropped, which keeps every song at the
-    share and no song under 90% of it.
+    One pass over the log counts every song; each task combines its plays first, so the most
+    played songs cost no more to shuffle than any other. The total comes from the file footers.
     """
     logs = m["listening_logs"]
-    total = logs.count()
-    if total == 0:
-        return logs.sparkSession.createDataFrame([], "song_id bigint, est_listens bigint")
-    fraction = min(1.0, sample_rows / total)
-    sample = logs.select("song_id").sample(fraction=fraction) if fraction < 1.0 else logs
-    sampled = sample.groupBy("song_id").agg(F.count(F.lit(1)).alias("c"))
-    sample_total = sample.count() if fraction < 1.0 else total
-    candidates = sampled.where(F.col("c") >= F.lit(0.5 * share * sample_total)).select("song_id")
-    exact = (logs.select("song_id").join(F.broadcast(candidates), "song_id", "left_semi")
-             .groupBy("song_id").agg(F.count(F.lit(1)).alias("est_listens")))
-    return exact.where(F.col("est_listens") >= F.lit(0.95 * share * total))
+    counts = logs.groupBy("song_id").agg(F.count(F.lit(1)).alias("est_listens"))
+    return counts.where(F.col("est_listens") >= F.lit(share * logs.count()))
 
 
 def approx_genre_region_listens_sampled(m: dict[str, DataFrame],

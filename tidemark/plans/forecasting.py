@@ -105,7 +105,10 @@ def read_series_csv(spark, path: str) -> DataFrame:
     """
     df = (spark.read.schema("year int, month int, c1 double, cat1 int, target bigint")
           .option("header", True).option("encoding", "UTF-8").csv(path))
-    dated = df.select(month_start("year", "month").alias("month"), "target")
+    dated = df.select(
+        F.when(F.col("month").between(1, 12), month_start("year", "month")).otherwise(
+            F.raise_error(F.concat(F.lit("impossible month "), F.coalesce(
+                F.col("month").cast("string"), F.lit("(none)")))).cast("date")).alias("month"), "target")
     counts = dated.groupBy("month").agg(F.count(F.lit(1)).alias("__n"))
     checked = dated.join(counts, "month").select(
         "month",
@@ -124,10 +127,11 @@ def forecast_single_series(series_rows: DataFrame, horizon: int = 12) -> DataFra
     keyed = series_rows.withColumn("__series", F.lit(0))
     regular = smoothing.regularize_monthly(keyed, ["__series"], "month", "target")
     series = smoothing.series_arrays(regular, ["__series"], "month", "target")
-    checked = series.withColumn(
-        "y", F.when(~F.col("complete"), F.raise_error(F.lit("gap in the monthly series")))
-        .when(F.col("n") < 24, F.raise_error(F.lit("series shorter than 24 months")))
-        .otherwise(F.col("y")))
+    # A condition of its own, ahead of the fit, which passes over series that it can't use.
+    checked = series.where(
+        F.when(~F.col("complete"), F.raise_error(F.lit("gap in the monthly series")).cast("boolean"))
+        .when(F.col("n") < 24, F.raise_error(F.lit("series shorter than 24 months")).cast("boolean"))
+        .otherwise(F.lit(True)))
     fit = smoothing.holt_winters_fit(checked.withColumn("complete", F.lit(True)), ["__series"])
     fc = smoothing.forecast(fit, ["__series"], horizon)
     return fc.select("year_month", round_half_even("forecast").alias("predicted_users"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import year_month
-from tidemark.operators.ranking import global_ntile, global_positions, top_one_per_group
+from tidemark.operators.ranking import global_ntile, top_one_per_group
 
 
 def song_listen_counts(m: dict[str, DataFrame]) -> DataFrame:
@@ -166,16 +166,10 @@ def region_top_songs(m: dict[str, DataFrame], k: int = 10) -> DataFrame:
 
 def unplayed_songs(m: dict[str, DataFrame]) -> DataFrame:
     """Catalogue songs that have no row in the listening log."""
-    played = m["listening_logs"].select("song_id")
+    played = m["listening_logs"].select("song_id").distinct()
     return m["songs"].select("song_id", "album_id").join(played, "song_id", "left_anti")
 
 
-def played_song_positions(m: dict[str, DataFrame]) -> DataFrame:
-    """Per-song play counts with their 0-based position by plays descending, song id."""
-    return global_positions(song_listen_counts(m), [F.desc("listens"), F.asc("song_id")],
-                            out="position", total="n_songs")
-
-
 def genre_share_by_region_month(m: dict[str, DataFrame]) -> DataFrame:
     """Each genre's share of a region's genre-counted plays per month.
 

@@ -54,7 +54,7 @@ def monthly_revenue_by_category(w: dict[str, DataFrame]) -> DataFrame:
 def top_products_by_orders(w: dict[str, DataFrame], k: int = 10) -> DataFrame:
     per_product = (w["fact_orders"].where(counted()).groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("order_count"),
-                        F.sum("quantity").alias("total_quantity_sold"),
+                        F.try_sum("quantity").alias("total_quantity_sold"),
                         F.sum("amount").alias("total_revenue")))
     products = w["dim_products"].select("product_id", "product_name", "category", "price")
     joined = per_product.join(products, "product_id")
@@ -100,7 +100,7 @@ def top_buyers_last_activity(w: dict[str, DataFrame], k: int = 5) -> DataFrame:
 
 def customers_without_orders(w: dict[str, DataFrame]) -> DataFrame:
     """Customers with no order of any status; a cancelled order still counts as one."""
-    lonely = w["dim_customers"].join(w["fact_orders"].select("customer_id"), "customer_id",
+    lonely = w["dim_customers"].join(w["fact_orders"].select("customer_id").distinct(), "customer_id",
                                      "left_anti")
     return lonely.orderBy(F.col("created_at").desc_nulls_first(), F.asc("customer_id"))
 

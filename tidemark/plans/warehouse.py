@@ -327,9 +327,11 @@ JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Save a table as JSON records: ISO timestamps to the microsecond, exact decimals,
-    NULL as null."""
-    (df.write.mode("overwrite").option("timestampNTZFormat", JSON_TIMESTAMP)
+    """Save a table as JSON records: ISO timestamps to the microsecond, decimals as
+    exact text, NULL as null."""
+    as_text = df.select(*(F.col(name).cast("string").alias(name) if kind.startswith("decimal")
+                          else F.col(name) for name, kind in df.dtypes))
+    (as_text.write.mode("overwrite").option("timestampNTZFormat", JSON_TIMESTAMP)
      .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
 
 
