@@ -163,17 +163,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     The cut text keeps each taken word with the white space after it. ``n_chars`` follows the
     text where the table has it.
     """
-    plan = mix(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), "size", "first_word", "shard_size", "n_blocks",
-        "full_copies", "picked", "offset", "taken")
-    partial = F.col("taken") - F.col("full_copies") * F.col("size")
-    joined = docs.join(plan, docs["doc_id"] == plan["_id"]).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.col("full_copies").cast("int")))).where(
-        (F.col("_copy") < F.col("full_copies")) | (partial > 0))
+    plan = mix(docs, **options).where("taken > 0").select(F.struct("*").alias("_mix"))
+    partial = F.expr("_mix.taken - _mix.full_copies * _mix.size")
+    whole = F.col("_copy") < F.col("_mix.full_copies")
+    joined = docs.join(plan, docs["doc_id"] == plan["_mix.doc_id"]).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0), F.col("_mix.full_copies").cast("int")))).where(
+        whole | (partial > 0))
     words = F.regexp_extract_all("text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
     cut = F.array_join(F.filter(words, lambda w, i: _is_picked(i)), "")
-    text = F.when((F.col("_copy") == F.col("full_copies")) & (partial < F.col("size")), cut) \
-        .otherwise(F.col("text"))
+    text = F.when(~whole & (partial < F.col("_mix.size")), cut).otherwise(F.col("text"))
     out = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -183,12 +181,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 def _is_picked(i):
     """Whether the document's word ``i`` lies in a selected block."""
     def before(at):
-        block = F.floor(at * F.col("n_blocks") / F.col("shard_size"))
-        done = F.floor((block * F.col("picked") + F.col("offset")) / F.col("n_blocks"))
-        here = F.floor(((block + 1) * F.col("picked") + F.col("offset")) / F.col("n_blocks")) - done
-        return F.floor((done * F.col("shard_size") + here * (
-            at * F.col("n_blocks") - block * F.col("shard_size"))) / F.col("n_blocks"))
-    return before(F.col("first_word") + i + 1) > before(F.col("first_word") + i)
+        block = F.floor(at * F.col("_mix.n_blocks") / F.col("_mix.shard_size"))
+        done = F.floor((block * F.col("_mix.picked") + F.col("_mix.offset")) / F.col("_mix.n_blocks"))
+        here = F.floor(((block + 1) * F.col("_mix.picked") + F.col("_mix.offset")) / F.col("_mix.n_blocks")) - done
+        return F.floor((done * F.col("_mix.shard_size") + here * (
+            at * F.col("_mix.n_blocks") - block * F.col("_mix.shard_size"))) / F.col("_mix.n_blocks"))
+    return before(F.col("_mix.first_word") + i + 1) > before(F.col("_mix.first_word") + i)
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ def train(docs: DataFrame) -> np.ndarray:
     # Known secrets are few and partly hexadecimal only: half a count for every pair keeps
     # the letters that they lack possible in a random string.
     counts[1] += 0.5 + counts[1].sum() / SYMBOLS ** 2
-    counts[0] += 0.5
+    # After a character that ordinary words lack, any character is as likely as elsewhere.
+    anywhere = counts[0].sum(axis=0) + 0.5
+    counts[0] += SYMBOLS / 2 * anywhere / anywhere.sum()
     logs = np.log(counts / counts.sum(axis=2, keepdims=True))
     return (logs[1] - logs[0]).ravel()
 
