@@ -60,7 +60,7 @@ def known_secrets(text: str) -> list[tuple[str, int, int, str]]:
 def _count_pairs(batches):
     """Partial counts of character pairs in known secrets and in ordinary words."""
     counts = np.zeros((2, SYMBOLS * SYMBOLS), np.int64)
-    word = re.compile(r"(?<![^\W_])[A-Za-z0-9+/_=-]{6,}")
+    word = re.compile(r"(?<![^\W_])[A-Za-z0-9+/_=-]{2,}")
     for batch in text_batches(batches):
         for text, ordinary in zip(batch.column("text").to_pylist(),
                                   batch.column("ordinary").to_pylist()):
@@ -97,7 +97,10 @@ def train(docs: DataFrame) -> np.ndarray:
     anywhere = counts[0].sum(axis=0) + 0.5
     counts[0] += SYMBOLS / 2 * anywhere / anywhere.sum()
     logs = np.log(counts / counts.sum(axis=2, keepdims=True))
-    return (logs[1] - logs[0]).ravel()
+    ratio = logs[1] - logs[0]
+    # Marks join words in paths and names as they fill up random strings: no evidence.
+    ratio[-1, :] = ratio[:, -1] = 0
+    return ratio.ravel()
 
 
 def find_secrets(text: str, ratio: np.ndarray) -> list[tuple[str, int, int]]:
