@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from tidemark import jobs
 from tidemark.plans import quality, warehouse
 from tidemark.session import work_dir
 from tidemark.sources.landing import read_raw_bundle
@@ -136,3 +137,19 @@ def test_stage_counts_add_up(spark):
     for r in rows.values():
         assert r.read_rows >= r.clean_rows >= r.loaded_rows
     assert rows["events"].clean_rows == rows["events"].loaded_rows
+
+
+def test_lasting_warehouse_is_refreshed_in_place_and_read_by_reports(spark):
+    place = work_dir(spark, "lasting")
+    spark.conf.set(jobs.WAREHOUSE_SETTING, place)
+    try:
+        first = Counter(tuple(r) for r in jobs.retail_etl_full_refresh(spark, data_dir("sf0.001")).collect())
+        jobs.retail_etl_full_refresh(spark, data_dir("odd"))
+        loaded = _tables(spark, place)
+        again = Counter(tuple(r) for r in jobs.retail_etl_full_refresh(spark, data_dir("odd")).collect())
+        assert _tables(spark, place) == loaded and again != first
+        # The reports need no input tables once the warehouse is loaded.
+        report = jobs.order_status_by_month(spark, f"{place}/no-such-tables").collect()
+        assert report
+    finally:
+        spark.conf.unset(jobs.WAREHOUSE_SETTING)

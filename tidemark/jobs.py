@@ -136,9 +136,18 @@ def check_star_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Retail reports over the warehouse a full refresh loads -------------------------------------
 
+# Session setting that names a lasting warehouse folder.
+WAREHOUSE_SETTING = "spark.tidemark.warehouse"
+
 _LOADED: dict[tuple, tuple[str, str]] = {}
 
 
+def _lasting_warehouse(spark: SparkSession) -> tuple[str, str] | None:
+    """Warehouse and run folder in the place the session names, if it names one."""
+    place = spark.conf.get(WAREHOUSE_SETTING, None)
+    return (place, f"{place}/staging") if place else None
+
+
 def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
     """Size and modification time of every file of the five raw tables."""
     jvm = spark.sparkContext._jvm
@@ -159,7 +168,13 @@ def loaded_warehouse(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 
     The load runs once per input state (file sizes and times) in this process; later
     reports over the same inputs read the loaded tables instead of cleaning again.
+    Where the session names a lasting warehouse, reports read what was last loaded there.
     """
+    lasting = _lasting_warehouse(spark)
+    if lasting:
+        if not warehouse.table_exists(spark, f"{lasting[0]}/load_counts"):
+            retail_etl_full_refresh(spark, tables_dir)
+        return lasting
     key = (tables_dir, _fingerprint(spark, tables_dir))
     found = _LOADED.get(key)
     if found is None or not warehouse.table_exists(spark, f"{found[0]}/fact_events"):
@@ -224,7 +239,15 @@ def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Warehouse load -----------------------------------------------------------------------------
 
 def retail_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load a fresh warehouse under the checkpoint root and return its table row counts."""
+    """Load the warehouse and return its table row counts.
+
+    The load replaces the last one in the session's lasting warehouse, or goes to a fresh
+    folder under the checkpoint root if there is none.
+    """
+    lasting = _lasting_warehouse(spark)
+    if lasting:
+        counts = warehouse.run_etl(spark, _raw(spark, tables_dir), *lasting)
+        return warehouse.stage(counts, f"{lasting[0]}/load_counts")
     key = (tables_dir, _fingerprint(spark, tables_dir))
     target, run_dir = work_dir(spark, "warehouse"), work_dir(spark, "etl-run")
     counts = warehouse.run_etl(spark, _raw(spark, tables_dir), target, run_dir)

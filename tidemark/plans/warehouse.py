@@ -117,10 +117,12 @@ def check_star_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
-def set_aside(tables: dict[str, DataFrame], violations: DataFrame
+def set_aside(tables: dict[str, DataFrame], violations: DataFrame,
+              materialize: Callable[[DataFrame, str], DataFrame] = lambda df, name: df
               ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Split off violating rows and the orders and payments that depend on them.
 
+    The kept orders are read several times; ``materialize`` may store them once.
     Returns the loadable tables (money narrowed to ``decimal(10,2)``) and all violations,
     cascaded rows included with the rule 'parent set aside'.
     """
@@ -132,18 +134,18 @@ def set_aside(tables: dict[str, DataFrame], violations: DataFrame
     products = tables["dim_products"]
     orders = tables["fact_orders"]
     payments = tables["fact_payments"]
+    aside_customers = bad_keys("dim_customers", "customer_id")
+    aside_products = bad_keys("dim_products", "product_id")
 
     ok_customers = customers.where(F.col("customer_id").isNotNull()) \
-        .join(bad_keys("dim_customers", "customer_id"), "customer_id", "left_anti")
+        .join(aside_customers, "customer_id", "left_anti")
     ok_products = products.where(F.col("product_id").isNotNull()) \
-        .join(bad_keys("dim_products", "product_id"), "product_id", "left_anti")
+        .join(aside_products, "product_id", "left_anti")
 
     own_ok_orders = orders.where(F.col("order_id").isNotNull()) \
         .join(bad_keys("fact_orders", "order_id"), "order_id", "left_anti")
-    aside_customers = bad_keys("dim_customers", "customer_id")
-    aside_products = bad_keys("dim_products", "product_id")
-    ok_orders = (own_ok_orders.join(aside_customers, "customer_id", "left_anti")
-                 .join(aside_products, "product_id", "left_anti"))
+    ok_orders = materialize(own_ok_orders.join(aside_customers, "customer_id", "left_anti")
+                            .join(aside_products, "product_id", "left_anti"), "kept_orders")
     cascaded_orders = own_ok_orders.join(ok_orders.select("order_id"), "order_id", "left_anti")
 
     own_ok_payments = payments.where(F.col("payment_id").isNotNull()) \
@@ -289,7 +291,8 @@ def run_etl(spark: SparkSession, raw: dict[str, DataFrame], target: str, run_dir
         loadable = {t: conform(df, t) for t, df in staged.items()}
         all_violations = violations
     else:
-        loadable, all_violations = set_aside(staged, violations)
+        loadable, all_violations = set_aside(
+            staged, violations, materialize=lambda df, name: stage(df, f"{run_dir}/{name}", resume))
         all_violations.write.mode("overwrite").parquet(table_location(target, "violations"))
         _notify(after_write, "violations")
 
