@@ -1,8 +1,9 @@
 """Mix document sources to target weights by handing out equal-token blocks.
 
 Every source gets a share of all words, whole blocks are handed out by highest quotients
-(Sainte-Laguë), first to sources and then to each source's shards, and every shard picks its
-blocks from a seeded order of its documents. A source may be repeated up to three times.
+(Sainte-Laguë), first to sources and then to each source's shards. Every shard spends its blocks
+in one run from the start of a seeded order of its documents, so at most one document of a shard is
+cut. A source may be repeated up to three times.
 """
 
 from __future__ import annotations
@@ -113,10 +114,10 @@ def mix(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS,
         block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """What the mix takes of every document.
 
-    Returns ``doc_id, size, source_size, target, taken`` and how to cut the text: the document
-    is taken ``full_copies`` times whole, and once more the words that lie in the shard's
-    selected blocks (``first_word, shard_size, n_blocks, picked, offset``). Documents without
-    words take part with nothing taken. The same input and seed give the same result.
+    Returns ``doc_id, size, source_size, target, full_copies, taken``: the document is taken
+    ``full_copies`` times whole, and what ``taken`` has beyond that are its first words once more.
+    Documents without words take part with nothing taken. The same input and seed give the same
+    result.
     """
     # A missing source becomes a key of its own that no name can equal.
     key = F.struct(F.col("source").isNull().alias("missing"),
@@ -134,27 +135,12 @@ def mix(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS,
     order = Window.partitionBy("source_key", "shard").orderBy(
         F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
     laid = placed.withColumn("first_word", F.sum("size").over(order) - F.col("size"))
-    chosen = laid.join(quotas, ["source_key", "shard"], "left").select(
-        "doc_id", "size", "source_size", "target", "first_word", "shard_size", "n_blocks",
-        F.expr("quota div n_blocks").alias("full_copies"),
-        F.expr("quota % n_blocks").alias("picked"),
-        F.pmod(F.xxhash64("source_key", "shard", F.lit(seed + 2)), "n_blocks").alias("offset"))
-    partial = _picked_before("first_word + size") - _picked_before("first_word")
-    return chosen.withColumn("taken", F.coalesce(
-        F.col("full_copies") * F.col("size") + partial, F.lit(0).cast("long")))
-
-
-def _picked_before(word: str):
-    """How many of a shard's words before position ``word`` lie in selected blocks.
-
-    The shard's words form ``n_blocks`` equal blocks; ``picked`` of them, evenly spaced from
-    a seeded offset, are selected.
-    """
-    block = f"(({word}) * n_blocks div shard_size)"
-    before = f"(({block} * picked + offset) div n_blocks)"
-    here = f"((({block} + 1) * picked + offset) div n_blocks - {before})"
-    return F.expr(f"({before} * shard_size + {here} * (({word}) * n_blocks - {block} * shard_size))"
-                  " div n_blocks")
+    once_more = F.expr("(quota % n_blocks) * shard_size div n_blocks") - F.col("first_word")
+    return laid.join(quotas, ["source_key", "shard"], "left").select(
+        "doc_id", "size", "source_size", "target", F.expr("quota div n_blocks").alias("full_copies"),
+        F.greatest(F.lit(0), F.least("size", once_more)).alias("once_more")
+    ).withColumn("taken", F.coalesce(
+        F.col("full_copies") * F.col("size") + F.col("once_more"), F.lit(0).cast("long"))).drop("once_more")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -170,7 +156,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         "_copy", F.explode(F.sequence(F.lit(0), F.col("_mix.full_copies").cast("int")))).where(
         whole | (partial > 0))
     words = F.regexp_extract_all("text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
-    cut = F.array_join(F.filter(words, lambda w, i: _is_picked(i)), "")
+    cut = F.array_join(F.slice(words, 1, partial.cast("int")), "")
     text = F.when(~whole & (partial < F.col("_mix.size")), cut).otherwise(F.col("text"))
     out = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
@@ -178,17 +164,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     return out.select(*docs.columns)
 
 
-def _is_picked(i):
-    """Whether the document's word ``i`` lies in a selected block."""
-    def before(at):
-        block = F.floor(at * F.col("_mix.n_blocks") / F.col("_mix.shard_size"))
-        done = F.floor((block * F.col("_mix.picked") + F.col("_mix.offset")) / F.col("_mix.n_blocks"))
-        here = F.floor(((block + 1) * F.col("_mix.picked") + F.col("_mix.offset")) / F.col("_mix.n_blocks")) - done
-        return F.floor((done * F.col("_mix.shard_size") + here * (
-            at * F.col("_mix.n_blocks") - block * F.col("_mix.shard_size"))) / F.col("_mix.n_blocks"))
-    return before(F.col("_mix.first_word") + i + 1) > before(F.col("_mix.first_word") + i)
-
-
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken of every document when sources weigh 5, 2 and 1 in turn."""
     return mix(read_table(spark, tables_dir, "documents")).select(
