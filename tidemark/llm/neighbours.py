@@ -3,7 +3,8 @@
 Random projections, cut into cells, hash vectors so that near ones tend to share a cell. A
 query visits the cells of each table in the order in which they are likely to hold its
 neighbours, until they hold them with the wanted probability. What the tables return is merged
-and ranked by exact distance.
+and ranked by exact distance. A query that finds too few vectors there, or whose last one is
+farther away than the cells were chosen for, is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SAMPLE_QUERIES = 64
 # Vectors and queries that are compared at a time.
 BLOCK_VECTORS = 50_000
 BLOCK_QUERIES = 5_000
+# Blocks of vectors at least when queries meet all of them, so that many tasks share the work.
+SHARED_BLOCKS = 64
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -170,16 +173,31 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = TA
         return lambda df: df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks))) \
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))))
 
-    keys = ["cell", "vector_block", "query_block"]
+    def nearest(found: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+        near = found.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(
+            compare, "query_id long, vec_id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).select(
+            "query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
     indexed = vectors.mapInArrow(index, schema).transform(
         blocks("vector_block", vector_blocks, "query_block", query_blocks))
     probed = queries.mapInArrow(probe, schema).transform(
         blocks("query_block", query_blocks, "vector_block", vector_blocks))
-    near = indexed.groupBy(*keys).cogroup(probed.groupBy(*keys)).applyInPandas(
-        compare, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).select(
-        "query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    near = staged(nearest(indexed, probed, ["cell", "vector_block", "query_block"]), "neighbour-found")
+
+    settled = near.where((F.col("rank") == k) & (F.col("score") <= cells.distance)).select("query_id")
+    open_queries = staged(queries.join(settled, queries["vec_id"] == settled["query_id"], "left_anti"),
+                          "neighbour-open")
+    n_open = open_queries.count()
+    if not n_open:
+        return near
+    vector_blocks, query_blocks = max(vector_blocks, SHARED_BLOCKS), -(-n_open // BLOCK_QUERIES)
+    exact = nearest(
+        vectors.transform(blocks("vector_block", vector_blocks, "query_block", query_blocks)),
+        open_queries.transform(blocks("query_block", query_blocks, "vector_block", vector_blocks)),
+        ["vector_block", "query_block"])
+    return near.join(settled, "query_id", "left_semi").union(exact)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
