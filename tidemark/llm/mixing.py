@@ -8,7 +8,7 @@ cut. A source may be repeated up to three times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import WORD, read_table, staged, word_count
@@ -19,10 +19,13 @@ BLOCK_WORDS = 64
 SHARD_WORDS = 2_000_000
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size``: the words of every whole text; a missing text has none."""
-    return docs.select("doc_id", "source", word_count(
-        F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("size"))
+def document_sizes(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``doc_id, source, mark, size``: the words of every whole text; a missing text has none.
+
+    ``mark`` tells documents apart that have no id or share one.
+    """
+    return docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("mark"), word_count(
+        F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("size"), *carried)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -111,13 +114,14 @@ def shard_quotas(targets: DataFrame, shards: DataFrame, block_words: int) -> Dat
 
 
 def mix(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS,
-        block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+        block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS,
+        carried: tuple[Column, ...] = ()) -> DataFrame:
     """What the mix takes of every document.
 
     Returns ``doc_id, size, source_size, target, full_copies, taken``: the document is taken
     ``full_copies`` times whole, and what ``taken`` has beyond that are its first words once more.
     Documents without words take part with nothing taken. The same input and seed give the same
-    result.
+    result. Columns of ``docs`` that are ``carried`` come last.
     """
     # A missing source becomes a key of its own that no name can equal.
     key = F.struct(F.col("source").isNull().alias("missing"),
@@ -126,19 +130,24 @@ def mix(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS,
     targets = staged(source_targets(sizes, weights).withColumn("source_key", key)
                      .withColumn("n_shards", F.ceil(F.col("source_size") / shard_words)),
                      "mix-targets")
-    placed = sizes.withColumn("source_key", key).drop("source").join(
-        targets.drop("source"), "source_key").withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest("n_shards", F.lit(1))))
-    shards = placed.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
+
+    def placed(documents: DataFrame) -> DataFrame:
+        return documents.withColumn("source_key", key).drop("source").join(
+            targets.drop("source"), "source_key").withColumn(
+            "shard", F.pmod(F.xxhash64("mark", F.lit(seed)), F.greatest("n_shards", F.lit(1))))
+
+    shards = placed(sizes).groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
     quotas = shard_quotas(targets, shards, block_words)
 
     order = Window.partitionBy("source_key", "shard").orderBy(
-        F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
-    laid = placed.withColumn("first_word", F.sum("size").over(order) - F.col("size"))
+        F.xxhash64("mark", F.lit(seed + 1)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    documents = document_sizes(docs, *carried) if carried else sizes
+    laid = placed(documents).withColumn("first_word", F.sum("size").over(order) - F.col("size"))
     once_more = F.expr("(quota % n_blocks) * shard_size div n_blocks") - F.col("first_word")
     return laid.join(quotas, ["source_key", "shard"], "left").select(
         "doc_id", "size", "source_size", "target", F.expr("quota div n_blocks").alias("full_copies"),
-        F.greatest(F.lit(0), F.least("size", once_more)).alias("once_more")
+        F.greatest(F.lit(0), F.least("size", once_more)).alias("once_more"),
+        *(c for c in documents.columns if c not in sizes.columns)
     ).withColumn("taken", F.coalesce(
         F.col("full_copies") * F.col("size") + F.col("once_more"), F.lit(0).cast("long"))).drop("once_more")
 
@@ -149,16 +158,18 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     The cut text keeps each taken word with the white space after it. ``n_chars`` follows the
     text where the table has it.
     """
-    plan = mix(docs, **options).where("taken > 0").select(F.struct("*").alias("_mix"))
+    row = F.struct(*docs.columns).alias("_row")
+    plan = mix(docs, carried=(row,), **options).where("taken > 0").select(
+        "_row.*", F.struct("size", "full_copies", "taken").alias("_mix"))
     partial = F.expr("_mix.taken - _mix.full_copies * _mix.size")
     whole = F.col("_copy") < F.col("_mix.full_copies")
-    joined = docs.join(plan, docs["doc_id"] == plan["_mix.doc_id"]).withColumn(
+    copies = plan.withColumn(
         "_copy", F.explode(F.sequence(F.lit(0), F.col("_mix.full_copies").cast("int")))).where(
         whole | (partial > 0))
     words = F.regexp_extract_all("text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
     cut = F.array_join(F.slice(words, 1, partial.cast("int")), "")
     text = F.when(~whole & (partial < F.col("_mix.size")), cut).otherwise(F.col("text"))
-    out = joined.withColumn("text", text)
+    out = copies.withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

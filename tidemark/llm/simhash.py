@@ -14,7 +14,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import id_and_text, read_table, staged, text_batches
@@ -56,16 +56,24 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp`` of every whole text; a missing text is an empty one."""
+    """``doc_id, mark, fp`` of every whole text; a missing text is an empty one.
+
+    ``mark`` is a hash of the text, to tell documents apart that share an id.
+    """
     def digest(batches):
         for batch in text_batches(batches):
             fps = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(fps, pa.int64())], ["doc_id", "fp"])
+                [batch.column("doc_id"), batch.column("mark"), pa.array(fps, pa.int64())],
+                ["doc_id", "mark", "fp"])
 
-    source = id_and_text(docs).withColumn("text", F.col("text").cast("binary"))
+    source = id_and_text(docs).select("doc_id", _mark(), F.col("text").cast("binary"))
     return source.mapInArrow(
-        digest, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, fp long")
+        digest, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, mark long, fp long")
+
+
+def _mark() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("mark")
 
 
 def _table(fps: DataFrame) -> DataFrame:
@@ -157,24 +165,36 @@ def links(fps: DataFrame) -> DataFrame:
 
 
 def groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp, component_id``: the least document id that links reach, itself included."""
+    """``doc_id, mark, fp, component, component_id``: the last is the least document id that
+    links reach, itself included."""
     prints = staged(fingerprints(docs, shingle_words), "simhash-fingerprints")
     first = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     connected = connected_components(links(first.select("fp")))
     component = first.join(connected, first["fp"] == connected["v"], "left").select(
         "fp", "first_id", F.coalesce("m", "fp").alias("component"))
     least = component.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = component.join(least, "component").select("fp", "component_id")
+    named = component.join(least, "component").select("fp", "component", "component_id")
     return prints.join(named, "fp")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The document with the least id of every group of near duplicates, all columns kept.
 
-    Rows without a ``doc_id`` stay: nothing tells which of a group they would be.
+    Of rows that repeat this id within the group one stays; other texts under the same id belong to
+    other groups. Rows without a ``doc_id`` stay: nothing tells which of a group they would be.
     """
-    repeats = groups(docs, shingle_words).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    key = ["doc_id", "mark"]
+    texts = groups(docs, shingle_words).where("doc_id IS NOT NULL").groupBy("component", *key).count()
+    first = texts.groupBy("component").agg(F.min(F.struct(*key)).alias("first"))
+    # Only texts with something to drop meet the documents again.
+    repeats = staged(texts.join(first, "component").select(
+        *key, (F.struct(*key) == F.col("first")).alias("stays"), "count").where("NOT stays OR count > 1"),
+        "simhash-repeats")
+    marked = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", _mark())
+    single = marked.join(repeats, key, "left_anti")
+    copied = marked.join(repeats.where("stays"), key, "left_semi").groupBy(*key).agg(
+        F.first("_row").alias("_row"))
+    return single.select("_row.*").union(copied.select("_row.*"))
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
