@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import matching
-from tidemark.plans import estimates, forecasting, music, quality, retail, warehouse
+from tidemark.plans import estimates, forecasting, listeners, music, quality, retail, warehouse
 from tidemark.session import work_dir
 from tidemark.sources.landing import (
     RAW_TABLES,
@@ -89,6 +89,28 @@ def unplayed_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return music.unplayed_songs(_m(spark, tables_dir))
 
 
+# Listener analyses ---------------------------------------------------------------------------
+
+def unify_listener_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every play once, under the final id of its listener."""
+    return listeners.unify_plays(read_table(spark, tables_dir, "user_plays"),
+                                 read_table(spark, tables_dir, "user_links"))
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.listening_sessions(unify_listener_log(spark, tables_dir))
+
+
+def active_listeners_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.active_listeners_by_region(unify_listener_log(spark, tables_dir))
+
+
+def recommend_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten new songs per listener, learned from the plays before the last three months."""
+    return listeners.recommend_songs(unify_listener_log(spark, tables_dir),
+                                     read_table(spark, tables_dir, "songs"))
+
+
 # Retail cleaning ---------------------------------------------------------------------------
 
 def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
