@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from tidemark.plans import incremental, quality, retail
+from tidemark.plans import incremental, quality, retail, warehouse
 from tidemark.plans.music import genre_region_listens, monthly_listens
 from tidemark.session import work_dir
-from tidemark.sources.landing import RAW_COLUMNS, RAW_TABLES, read_music, read_raw, read_table
-from tidemark.sources.ordering import with_parquet_order
+from tidemark.sources.landing import RAW_COLUMNS, RAW_TABLES, read_music, read_raw, read_raw_bundle, read_table
+from tidemark.sources.ordering import with_parquet_order, with_row_order
 from tidemark.streaming import listens, retail as retail_streams
 
 
@@ -20,12 +22,56 @@ def _bag(df):
 
 
 def _slices(df, n, bounds):
-    return [df.where((F.col("_order.seq") >= lo) & (F.col("_order.seq") < hi))
+    df = with_row_order(df)
+    return [df.where((F.col("row_order") >= lo) & (F.col("row_order") < hi)).drop("row_order")
             for lo, hi in zip(bounds, bounds[1:])]
 
 
+def _in_two_files(spark, name):
+    """The retail exports of a test folder, each cut into two files in row order."""
+    tables, folder = data_dir(name), work_dir(spark, "t-two-files")
+    for table in RAW_TABLES.values():
+        rows = with_parquet_order(read_table(spark, tables, table)).repartitionByRange(2, "_order") \
+            .sortWithinPartitions("_order").drop("_order")
+        rows.write.parquet(f"{folder}/{table}.parquet")
+        assert len(read_table(spark, folder, table).inputFiles()) == 2
+    return folder
+
+
+def test_batches_of_all_sources_equal_full_refreshes(spark):
+    raw = read_raw_bundle(spark, _in_two_files(spark, "odd"))
+    rng = random.Random(4)
+    target, parts, so_far = work_dir(spark, "t-merged"), {}, {}
+    for source, df in raw.items():
+        n = df.count()
+        cuts = sorted([0, n, n // 2, rng.randrange(n)])
+        if source == "customers":
+            cuts = [0, 0, n // 3, n]
+        parts[source] = _slices(df, n, cuts)
+    for batch in range(3):
+        new = {s: p[batch] for s, p in parts.items()}
+        so_far = {s: so_far[s].unionByName(df) if so_far else df for s, df in new.items()}
+        counts = incremental.merge_retail_batch(spark, new, batch, target)
+        whole = work_dir(spark, "t-whole")
+        warehouse.run_etl(spark, so_far, whole, work_dir(spark, "t-run"))
+        merged, want = warehouse.read_warehouse(spark, target), warehouse.read_warehouse(spark, whole)
+        assert {t: _bag(df) for t, df in merged.items()} == {t: _bag(df) for t, df in want.items()}
+        assert {r.table_name: r.row_count for r in counts.collect()} == {t: df.count() for t, df in want.items()}
+    after = {t: _bag(df) for t, df in merged.items()}
+    incremental.merge_retail_batch(spark, {s: p[1] for s, p in parts.items()}, 1, target)
+    assert {t: _bag(df) for t, df in warehouse.read_warehouse(spark, target).items()} == after
+
+    def row_issues(folder):
+        log = warehouse.read_issue_log(spark, f"{folder}/dq_issues")
+        return _bag(log.where("issue not like 'unknown%'").select("source", "row_id", "issue"))
+
+    assert row_issues(target) == row_issues(whole)
+    with pytest.raises(ValueError, match="full refresh"):
+        incremental.merge_retail_batch(spark, new, 0, whole)
+
+
 def test_customer_batches_equal_one_shot_cleaning(spark):
-    raw = read_raw(spark, data_dir("odd"), "customers")
+    raw = read_raw(spark, _in_two_files(spark, "odd"), "customers")
     n = raw.count()
     folder = work_dir(spark, "t-upsert")
     parts = _slices(raw, n, [0, 1, n // 3, n // 3 + 1, n])
@@ -40,7 +86,7 @@ def test_customer_batches_equal_one_shot_cleaning(spark):
 
 
 def test_order_batches_ignore_resends_of_rejected_orders(spark):
-    tables = data_dir("odd")
+    tables = _in_two_files(spark, "odd")
     customers, _ = quality.clean_customers(read_raw(spark, tables, "customers"))
     products, _ = quality.clean_products(read_raw(spark, tables, "products"))
     raw = read_raw(spark, tables, "orders")

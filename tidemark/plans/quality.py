@@ -126,12 +126,15 @@ def clean_customers(raw: DataFrame, already_seen: DataFrame | None = None,
     return clean, _union(issues)
 
 
-def clean_products(raw: DataFrame, materialize: Materialize = None
-                   ) -> tuple[DataFrame, DataFrame]:
-    """First row per key, numeric price ('missing price' when unparseable), then drop NULL keys."""
+def clean_products(raw: DataFrame, already_seen: DataFrame | None = None,
+                   materialize: Materialize = None) -> tuple[DataFrame, DataFrame]:
+    """First row per key, numeric price ('missing price' when unparseable), then drop NULL keys.
+
+    ``already_seen`` (column ``_key``) lists product keys that earlier rows took.
+    """
     cols = RAW_COLUMNS["products"]
     df = raw.withColumn("_key", parse_key("product_id"))
-    df = first_per_key(df, "_key")
+    df = _unseen(first_per_key(df, "_key"), already_seen)
     df = df.withColumns({"price": parse_money("price"), "is_active": parse_bool("is_active")})
     df = _materialize(materialize, df, "products_first")
     issues = log_issues(df, "products", "product_id", MISSING_PRICE, F.col("price").isNull(), cols)
@@ -187,9 +190,12 @@ def clean_orders(raw: DataFrame, products: DataFrame, customers: DataFrame,
     return clean, _union(issues)
 
 
-def clean_payments(raw: DataFrame, orders: DataFrame,
+def clean_payments(raw: DataFrame, orders: DataFrame, already_seen: DataFrame | None = None,
                    materialize: Materialize = None) -> tuple[DataFrame, DataFrame]:
-    """Amounts and times on every row, default method, first row per payment, order check."""
+    """Amounts and times on every row, default method, first row per payment, order check.
+
+    ``already_seen`` (column ``_key``) lists payment keys that earlier rows took.
+    """
     cols = RAW_COLUMNS["payments"]
     df = raw.withColumn("amount", parse_money("amount"))
     issues = [log_issues(df, "payments", "payment_id", INVALID_AMOUNT,
@@ -199,7 +205,7 @@ def clean_payments(raw: DataFrame, orders: DataFrame,
                              F.col("payment_timestamp").isNull(), cols))
     df = df.withColumn("payment_method", fill_default("payment_method", "unknown"))
     df = df.withColumn("_key", parse_key("payment_id"))
-    df = first_per_key(df, "_key")
+    df = _unseen(first_per_key(df, "_key"), already_seen)
     df = df.where(F.col("_key").isNotNull() & F.col("order_id").isNotNull())
     df = df.withColumn("_order_key", parse_key("order_id"))
     df = _materialize(materialize, df, "payments_first")
@@ -212,7 +218,8 @@ def clean_payments(raw: DataFrame, orders: DataFrame,
     return clean, _union(issues)
 
 
-def clean_events(raw: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_events(raw: DataFrame, customers: DataFrame,
+                 materialize: Materialize = None) -> tuple[DataFrame, DataFrame]:
     """Drop events missing ids, parse times, log phantoms, drop unknown customers; no dedup."""
     cols = RAW_COLUMNS["events"]
     missing = F.col("event_id").isNull() | F.col("customer_id").isNull()
@@ -220,7 +227,7 @@ def clean_events(raw: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataF
     df = raw.where(~missing).withColumn("event_timestamp", parse_timestamp("event_timestamp"))
     issues.append(log_issues(df, "events", "event_id", INVALID_EVENT_TS,
                              F.col("event_timestamp").isNull(), cols))
-    df = df.withColumn("_customer", parse_key("customer_id"))
+    df = _materialize(materialize, df.withColumn("_customer", parse_key("customer_id")), "events_read")
     issues.append(log_issues(df, "events", "event_id", PHANTOM_CUSTOMER,
                              F.col("_customer") == F.lit(PHANTOM_CUSTOMER_ID), cols))
     customer_keys = customers.where(F.col("customer_id").isNotNull()) \

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.quality import CLEAN_SCHEMAS, ISSUE_SCHEMA, clean_bundle
@@ -69,6 +69,14 @@ class ConstraintViolation(RuntimeError):
     """Raised by a strict load when the cleaned bundle breaks a warehouse constraint."""
 
 
+def money_overflow(columns: list[str]) -> Column:
+    """Whether any of the columns holds more than the warehouse's money type can."""
+    over = F.lit(False)
+    for c in columns:
+        over = over | F.coalesce(F.abs(F.col(c)) > F.lit(MONEY_LIMIT).cast("decimal(38,2)"), F.lit(False))
+    return over
+
+
 def by_table(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Re-key a cleaned bundle by warehouse table name."""
     return {TABLE_OF[k]: v for k, v in cleaned.items()}
@@ -105,11 +113,7 @@ def check_star_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             out.append(probe.where(missing).select(F.lit(table).alias("table_name"), row_key,
                                                    F.lit(MISSING_PARENT).alias("rule")))
         if money:
-            over = F.lit(False)
-            for c in money:
-                over = over | F.coalesce(F.abs(F.col(c)) > F.lit(MONEY_LIMIT).cast("decimal(38,2)"),
-                                         F.lit(False))
-            out.append(df.where(over).select(F.lit(table).alias("table_name"), row_key,
+            out.append(df.where(money_overflow(money)).select(F.lit(table).alias("table_name"), row_key,
                                              F.lit(MONEY_OVERFLOW).alias("rule")))
     result = out[0]
     for f in out[1:]:
@@ -177,6 +181,10 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in fields])
 
 
+def column_names(schema: str) -> list[str]:
+    return [f.split(" ")[0] for f in schema.split(", ")]
+
+
 def warehouse_frames(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five warehouse tables a full refresh would load, as lazy DataFrames."""
     cleaned, _ = clean_bundle(raw)
@@ -223,7 +231,7 @@ def write_issue_log(issues: DataFrame, path: str) -> None:
 
 
 def read_issue_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ISSUE_SCHEMA).option("encoding", "UTF-8").json(path)
+    return spark.read.schema(ISSUE_SCHEMA).option("encoding", "UTF-8").json(path).select(*ISSUE_SCHEMA.names)
 
 
 def read_staged_issues(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -238,8 +246,8 @@ def read_staged_clean(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]
 
 
 def read_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The five loaded tables."""
-    return {t: spark.read.schema(s).parquet(table_location(target, t))
+    """The five loaded tables, whether one refresh or a row of batches loaded them."""
+    return {t: spark.read.schema(s).parquet(table_location(target, t)).select(*column_names(s))
             for t, s in WAREHOUSE_SCHEMAS.items()}
 
 
