@@ -56,14 +56,58 @@ def test_fit_is_consistent_and_no_worse_than_defaults(spark):
     assert fit.sse <= python_fold(y)[0] + 1e-9
 
 
-def test_exact_trend_and_season_is_recovered(spark):
-    pattern = [5, -3, 8, 0, 2, -6, 4, 1, -2, 7, -4, -12]
-    y = [1000 + 4 * i + pattern[i % 12] for i in range(48)]
-    fit = smoothing.holt_winters_fit(_series(spark, y), ["k"])
-    fc = [r.forecast for r in smoothing.forecast(fit, ["k"]).orderBy("h").collect()]
-    truth = [1000 + 4 * (48 + h - 1) + pattern[(48 + h - 1) % 12] for h in range(1, 13)]
-    for a, b in zip(fc, truth):
-        assert abs(a - b) <= 0.001 * abs(b)
+PATTERN = [50, -30, 80, 0, 20, -60, 40, 10, -20, 70, -40, -120]
+
+
+def _line_and_season(n):
+    return [300 + 10 * i + PATTERN[i % 12] for i in range(n)]
+
+
+@pytest.mark.parametrize("months", [24, 30, 36, 48])
+def test_exact_trend_and_season_is_recovered(spark, months):
+    whole = _line_and_season(months + 12)
+    fit = smoothing.holt_winters_fit(_series(spark, whole[:months]), ["k"])
+    fc = [r.forecast for r in smoothing.forecast(smoothing.without_trend_in_seasons(fit), ["k"])
+          .orderBy("h").collect()]
+    assert fc == pytest.approx(whole[months:], rel=1e-3)
+
+
+def test_single_series_forecast_recovers_a_short_exact_series(spark):
+    whole = _line_and_season(36)
+    rows = [(dt.date(2020 + i // 12, i % 12 + 1, 1), v) for i, v in enumerate(whole[:24])]
+    out = forecasting.forecast_single_series(spark.createDataFrame(rows, "month date, target bigint"))
+    assert [r.predicted_users for r in out.orderBy("year_month").collect()] == whole[24:]
+
+
+def _plays(spark, counts):
+    """One made-up row per play: ``counts`` plays of region A in consecutive months."""
+    months = spark.createDataFrame([(dt.datetime(2021 + i // 12, i % 12 + 1, 2), n) for i, n in enumerate(counts)],
+                                   "listen_time timestamp_ntz, n int")
+    return {"listening_logs": months.select(F.lit(1).cast("bigint").alias("song_id"), "listen_time",
+                                            F.lit("A").alias("region"), F.explode(F.sequence(F.lit(1), "n")))}
+
+
+def test_backtest_learns_nothing_from_the_held_out_months(spark):
+    known, tail = _line_and_season(26), [5, 600, 7, 80, 9, 1000]
+    known[7] += 90
+
+    def backtest(counts):
+        return [tuple(r) for r in forecasting.forecast_backtest_by_region(_plays(spark, counts))
+                .orderBy("year_month").collect()]
+
+    one, other = backtest(known + tail), backtest(known + [100] * 6)
+    assert [r[:4] for r in one] == [("A", f"2023-{i + 3:02d}", tail[i], known[14 + i]) for i in range(6)]
+    assert [r[4:] for r in one] == [r[4:] for r in other]
+    l0, trend = sum(known[:12]) / 12, (sum(known[12:24]) - sum(known[:12])) / 144
+    level = l0 - 6.5 * trend
+    seasons = [v - level - (i + 1) * trend for i, v in enumerate(known[:12])]
+    alpha, beta, gamma = one[0][5:]
+    for t, y in enumerate(known):
+        e = y - level - trend - seasons[t % 12]
+        level, trend = level + trend + alpha * e, trend + alpha * beta * e
+        seasons[t % 12] += gamma * e
+    assert [r[4] for r in one] == pytest.approx([level + h * trend + seasons[(25 + h) % 12] for h in range(1, 7)])
+    assert backtest(known[:23] + tail) == []
 
 
 def test_short_or_gappy_series_get_no_rows(spark):

@@ -7,16 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import regex
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tidemark.functions import (
     clean_full_name,
     fill_default,
     fold_homoglyphs,
+    line_amount,
     normalize_email,
     normalize_phone,
     parse_bool,
@@ -149,3 +150,27 @@ def test_timestamps_do_not_depend_on_session_zone(spark):
 def test_number_pattern_rejects_double_only_forms(spark):
     assert _apply(spark, parse_money, ["1d", "Infinity", "0x10", "1 200.00"]) == [None] * 4
     assert re.fullmatch(r"\d+", "123")
+
+
+_DIGITS = st.text("0123456789", min_size=1, max_size=8)
+_FACTORS = st.builds(lambda sign, whole, rest: f"{sign}{whole}.{rest}", st.sampled_from(["", "-"]), _DIGITS,
+                     st.text("0123459", max_size=18))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(_FACTORS, _FACTORS), min_size=20, max_size=40))
+def test_line_amounts_are_rounded_once(spark, pairs):
+    pairs = pairs + [("3", "0.3349999999999"), ("3", "0.335"), ("-1", "0.005"), ("2", "x"), (None, "1")]
+    df = spark.createDataFrame(pairs, "q string, p string").select(line_amount("q", "p").alias("a"))
+
+    def exact(q, p):
+        with localcontext(prec=60):
+            return (Decimal(q) * Decimal(p)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    assert [r.a for r in df.collect()] == [exact(*pair) for pair in pairs[:-2]] + [None, None]
+
+
+def test_timestamps_followed_by_a_line_break_are_rejected(spark):
+    good = ["2021-01-05", "05.01.2021", "1/5/2021", "2021/1/5", "2021-01-05 10:00"]
+    assert None not in _apply(spark, parse_timestamp, good)
+    assert _apply(spark, parse_timestamp, [text + "\n" for text in good]) == [None] * 5

@@ -9,6 +9,7 @@ from decimal import Decimal
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -153,3 +154,32 @@ def test_lasting_warehouse_is_refreshed_in_place_and_read_by_reports(spark):
         assert report
     finally:
         spark.conf.unset(jobs.WAREHOUSE_SETTING)
+
+
+def test_load_modes(spark):
+    path = f"{work_dir(spark, 't-load')}/table"
+    rows = spark.createDataFrame([(1, "a", Decimal("1.50")), (1, "a", None)], "id bigint, name string, price decimal(9,2)")
+
+    def stored():
+        return Counter(tuple(r) for r in spark.read.parquet(path).select("id", "name", "price").collect())
+
+    once = Counter(tuple(r) for r in rows.collect())
+    warehouse.load_table(rows, path, "fail")
+    with pytest.raises(AnalysisException):
+        warehouse.load_table(rows, path, "fail")
+    assert stored() == once
+    warehouse.load_table(rows.select("price", "name", F.col("id").cast("int").alias("id")), path)
+    assert stored() == once + once
+    with pytest.raises(ValueError, match="columns"):
+        warehouse.load_table(rows.drop("name"), path)
+    with pytest.raises(ValueError, match="unknown load mode"):
+        warehouse.load_table(rows, path, "upsert")
+    warehouse.load_table(rows, path, "replace")
+    assert stored() == once
+
+
+def test_strict_job_raises(spark):
+    target = work_dir(spark, "t-strict-job")
+    with pytest.raises(warehouse.ConstraintViolation):
+        jobs.strict_load(spark, data_dir("odd"), target)
+    assert all(df.count() == 0 for df in warehouse.read_warehouse(spark, target).values())

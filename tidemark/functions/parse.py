@@ -6,6 +6,8 @@ value in a 100 TB export never stops a run. All use built-in expressions.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,15 +75,34 @@ def parse_whole(c) -> Column:
     return F.when(n == F.floor(n), n.try_cast("bigint"))
 
 
+def _move_nine_places(x: Column) -> Column:
+    """``x / 10^9`` cut, not rounded, after 18 decimals."""
+    nano = F.lit(Decimal("0.000000001"))
+    return ((x - x % nano).cast("decimal(28,9)") * nano).cast("decimal(38,18)")
+
+
 def line_amount(quantity, unit_price) -> Column:
     """Exact product of two parsed numbers, rounded half-up to cents; NULL if either is.
 
-    Factors under a billion are multiplied with all their decimals. Larger ones have fewer
-    decimals in common; a product that no decimal can hold gives NULL.
+    No decimal type holds all decimals of such a product, and rounding a factor or the product
+    early can move a cent. Rounding half-up only looks at the third decimal, so later ones may be
+    cut off: one factor is taken in pieces of nine digits, and the partial products are added up
+    from the least piece. Factors of a billion or more are multiplied as far as one type can hold.
     """
     q, p = parse_number_exact(quantity), parse_number_exact(unit_price)
-    exact = q.try_cast("decimal(19,10)") * p.try_cast("decimal(19,10)")
-    return F.coalesce(round_cents(exact), round_cents(F.try_multiply(q, p)))
+    left = F.abs(q).try_cast("decimal(27,18)")
+    rest = F.abs(p).try_cast("decimal(27,18)")
+    product = None
+    pieces = []
+    for _ in range(3):
+        piece = F.floor(rest).cast("decimal(9,0)")
+        pieces.append(piece)
+        rest = ((rest - piece).cast("decimal(18,18)") * 1_000_000_000).cast("decimal(27,18)")
+    for piece in reversed(pieces):
+        part = left * piece
+        product = part if product is None else part + _move_nine_places(product)
+    signed = F.when((q < 0) != (p < 0), -product).otherwise(product)
+    return F.coalesce(round_cents(signed), round_cents(F.try_multiply(q, p)))
 
 
 def parse_bool(c) -> Column:
@@ -100,10 +121,10 @@ def parse_timestamp(c) -> Column:
     from other rows and the result does not depend on the session time zone.
     """
     s = _col(c)
-    s = F.regexp_replace(s, r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})(?=$|[ T])", "$3-$2-$1")
-    s = F.regexp_replace(s, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?=$|[ T])", "$3-$1-$2")
-    s = F.regexp_replace(s, r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})(?=$|[ T])", "$1-$2-$3")
-    shape = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+    s = F.regexp_replace(s, r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})(?=\z|[ T])", "$3-$2-$1")
+    s = F.regexp_replace(s, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?=\z|[ T])", "$3-$1-$2")
+    s = F.regexp_replace(s, r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})(?=\z|[ T])", "$1-$2-$3")
+    shape = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?\z"
     return F.when(s.rlike(shape), s.try_cast("timestamp_ntz"))
 
 

@@ -258,6 +258,19 @@ def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.payment_method_mix(_w(spark, tables_dir))
 
 
+def retail_report_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five standing reports from the loaded warehouse."""
+    return retail.report_book(_w(spark, tables_dir))
+
+
+def purchase_funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.purchase_funnel_by_month(_w(spark, tables_dir))
+
+
+def customer_first_order_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.customer_first_order_cohorts(_w(spark, tables_dir))
+
+
 # Warehouse load -----------------------------------------------------------------------------
 
 def retail_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,12 +290,16 @@ def retail_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
+def strict_load(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Load the warehouse at ``target``, or raise ``ConstraintViolation`` and leave its tables alone."""
+    return warehouse.run_etl(spark, _raw(spark, tables_dir), target, work_dir(spark, "etl-run"), strict=True)
+
+
 def retail_etl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict load; returns the violations that stopped it (empty when it loaded)."""
+    """The violations that stop a strict load (none if it loads)."""
     target = work_dir(spark, "warehouse")
     try:
-        warehouse.run_etl(spark, _raw(spark, tables_dir), target, work_dir(spark, "etl-run"),
-                          strict=True)
+        strict_load(spark, tables_dir, target)
     except warehouse.ConstraintViolation:
         pass
     return spark.read.schema(warehouse.VIOLATION_SCHEMA).parquet(
@@ -317,6 +334,10 @@ def forecast_listens_by_region(spark: SparkSession, tables_dir: str) -> DataFram
     return forecasting.forecast_listens_by_region(_m(spark, tables_dir))
 
 
+def forecast_backtest_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.forecast_backtest_by_region(_m(spark, tables_dir))
+
+
 def history_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.history_with_forecast(_m(spark, tables_dir))
 

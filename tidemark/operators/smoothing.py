@@ -67,26 +67,28 @@ def usable(series: DataFrame, min_len: int = 2 * PERIOD) -> Column:
     return F.col("complete") & (F.col("n") >= F.lit(min_len))
 
 
-def _fold_sql(alpha: float, beta: float, gamma: float) -> str:
+def _fold_sql(alpha: str, beta: str, gamma: str, level: str, trend: str, seasons: str) -> str:
+    """The recursion as one expression; all arguments are SQL over the columns of a series."""
     e = "(y[t] - (st.l + st.b + st.s[t % 12]))"
     return f"""
     aggregate(
       sequence(0, n - 1),
-      named_struct(
-        'l', aggregate(slice(y, 1, 12), 0D, (acc, z) -> acc + z) / 12,
-        'b', (aggregate(slice(y, 13, 12), 0D, (acc, z) -> acc + z) / 12
-              - aggregate(slice(y, 1, 12), 0D, (acc, z) -> acc + z) / 12) / 12,
-        's', transform(slice(y, 1, 12),
-                       x -> x - aggregate(slice(y, 1, 12), 0D, (acc, z) -> acc + z) / 12),
-        'sse', 0D),
+      named_struct('l', {level}, 'b', {trend}, 's', {seasons}, 'sse', 0D),
       (st, t) -> named_struct(
-        'l', st.l + st.b + {alpha}D * {e},
-        'b', st.b + {alpha * beta}D * {e},
-        's', transform(st.s, (x, i) -> IF(i = t % 12, x + {gamma}D * {e}, x)),
+        'l', st.l + st.b + {alpha} * {e},
+        'b', st.b + {alpha} * {beta} * {e},
+        's', transform(st.s, (x, i) -> IF(i = t % 12, x + {gamma} * {e}, x)),
         'sse', st.sse + {e} * {e}))
     """
 
 
+def _year_mean(first: int) -> str:
+    return f"(aggregate(slice(y, {first}, 12), 0D, (acc, z) -> acc + z) / 12)"
+
+
+_TREND = f"(({_year_mean(13)} - {_year_mean(1)}) / 12)"
+
+
 def holt_winters_fixed(series: DataFrame, alpha: float = DEFAULT_ALPHA,
                        beta: float = DEFAULT_BETA, gamma: float = DEFAULT_GAMMA) -> DataFrame:
     """Final state and squared error per usable series at fixed parameters.
@@ -94,7 +96,9 @@ def holt_winters_fixed(series: DataFrame, alpha: float = DEFAULT_ALPHA,
     Adds ``alpha, beta, gamma, sse, level, trend, seasonals`` (seasonals indexed by month
     position modulo 12). Unusable series are dropped.
     """
-    state = series.where(usable(series)).withColumn("__st", F.expr(_fold_sql(alpha, beta, gamma)))
+    fold = _fold_sql(f"{alpha!r}D", f"{beta!r}D", f"{gamma!r}D", _year_mean(1), _TREND,
+                     f"transform(slice(y, 1, 12), x -> x - {_year_mean(1)})")
+    state = series.where(usable(series)).withColumn("__st", F.expr(fold))
     return state.select(
         *[c for c in series.columns if c not in ("complete",)],
         F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta"), F.lit(gamma).alias("gamma"),
@@ -102,6 +106,20 @@ def holt_winters_fixed(series: DataFrame, alpha: float = DEFAULT_ALPHA,
         F.col("__st.b").alias("trend"), F.col("__st.s").alias("seasonals"))
 
 
+def without_trend_in_seasons(model: DataFrame) -> DataFrame:
+    """The models' final states, had they started with the trend taken out of the first season.
+
+    The usual start counts the growth within the first year as season, which short series never
+    unlearn. This one puts the level before the first month, so a series that is exactly a line
+    plus a yearly pattern is forecast exactly. The parameters stay as they are.
+    """
+    level = f"({_year_mean(1)} - 6.5D * {_TREND})"
+    fold = _fold_sql("alpha", "beta", "gamma", level, _TREND,
+                     f"transform(slice(y, 1, 12), (x, i) -> x - {level} - (i + 1) * {_TREND})")
+    return model.withColumn("__st", F.expr(fold)).withColumns({
+        "level": F.col("__st.l"), "trend": F.col("__st.b"), "seasonals": F.col("__st.s")}).drop("__st")
+
+
 def forecast(model: DataFrame, keys: list[str], horizon: int = 12) -> DataFrame:
     """``keys, h, month, year_month, forecast`` for h = 1..horizon after each series' end."""
     steps = model.select(*keys, "start", "n", "level", "trend", "seasonals",

@@ -51,11 +51,30 @@ def holt_winters_fit_params(m: dict[str, DataFrame]) -> DataFrame:
 def forecast_listens_by_region(m: dict[str, DataFrame]) -> DataFrame:
     """Twelve forecasts per region series from its fitted parameters, rounded to plays."""
     fit = smoothing.holt_winters_fit(region_series(m), ["region"])
-    fc = smoothing.forecast(fit, ["region"])
+    fc = smoothing.forecast(smoothing.without_trend_in_seasons(fit), ["region"])
     return fc.select("region", "year_month", "forecast",
                      round_half_even("forecast").alias("predicted_listens"))
 
 
+def forecast_backtest_by_region(m: dict[str, DataFrame], held_out: int = 6) -> DataFrame:
+    """How well the last months would have been forecast from the months before them.
+
+    Per region and held-out month: the actual plays, the plays a year earlier as the simplest
+    forecast, ours, and the parameters fitted without the held-out months. Series that leave less
+    than two years to learn from get no rows.
+    """
+    whole = region_series(m).where(F.col("complete") & (F.col("n") >= 2 * smoothing.PERIOD + held_out))
+    known = whole.select("region", "start", "complete", (F.col("n") - held_out).alias("n"),
+                         F.slice("y", 1, F.col("n") - held_out).alias("y"))
+    model = smoothing.without_trend_in_seasons(smoothing.holt_winters_fit(known, ["region"]))
+    fc = smoothing.forecast(model, ["region", "alpha", "beta", "gamma"], held_out)
+    place = F.col("n") - held_out + F.col("h")
+    return (fc.join(whole.select("region", "y", "n"), "region")
+            .select("region", "year_month", F.element_at("y", place).cast("bigint").alias("actual"),
+                    F.element_at("y", place - smoothing.PERIOD).cast("bigint").alias("naive_forecast"),
+                    "forecast", "alpha", "beta", "gamma"))
+
+
 def history_with_forecast(m: dict[str, DataFrame]) -> DataFrame:
     """Chart data per region: actual months, then the last actual month and 12 forecasts.
 
@@ -133,5 +152,5 @@ def forecast_single_series(series_rows: DataFrame, horizon: int = 12) -> DataFra
         .when(F.col("n") < 24, F.raise_error(F.lit("series shorter than 24 months")).cast("boolean"))
         .otherwise(F.lit(True)))
     fit = smoothing.holt_winters_fit(checked.withColumn("complete", F.lit(True)), ["__series"])
-    fc = smoothing.forecast(fit, ["__series"], horizon)
+    fc = smoothing.forecast(smoothing.without_trend_in_seasons(fit), ["__series"], horizon)
     return fc.select("year_month", round_half_even("forecast").alias("predicted_users"))

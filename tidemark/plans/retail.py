@@ -14,10 +14,13 @@ dimensions, and the hot customer and product are absorbed by map-side partial ag
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_key, year_month
+from tidemark.operators.ranking import global_positions
 
 EXCLUDED_STATUS = "cancelled"
 
@@ -164,3 +167,81 @@ def payment_settlement_by_month(w: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.coalesce(F.col("settled"), F.lit(False)).cast("bigint")).alias("settled_count"))
     return out.withColumn("settled_share", F.col("settled_count") / F.col("order_count")) \
         .orderBy("year_month")
+
+
+def report_book(w: dict[str, DataFrame]) -> DataFrame:
+    """The five standing reports in one table, each in its own order from position 1.
+
+    The first four are short whatever the warehouse holds, so one window numbers each of them.
+    Customers without orders can be most of all customers and are numbered partition by partition.
+    """
+    def page(report: str, df: DataFrame, subject: str, orders=None, amount=None, moment=None) -> DataFrame:
+        def value(name, kind):
+            return (F.lit(None) if name is None else F.col(name)).cast(kind)
+
+        return df.select(F.lit(report).alias("report"), "position", F.col(subject).cast("string").alias("subject"),
+                         value(orders, "bigint").alias("order_count"), value(amount, "decimal(20,2)").alias("amount"),
+                         value(moment, "timestamp_ntz").alias("moment"))
+
+    def numbered(df: DataFrame, *order: Column) -> DataFrame:
+        return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+    lonely = global_positions(customers_without_orders(w).select("customer_id", "created_at"),
+                              [F.col("created_at").desc_nulls_first(), F.asc("customer_id")])
+    return reduce(DataFrame.unionByName, [
+        page("top_customers_by_spend",
+             numbered(top_customers_by_spend(w), F.col("total_amount").desc_nulls_first(), F.asc("customer_id")),
+             "customer_id", amount="total_amount"),
+        page("monthly_revenue", numbered(monthly_revenue(w), F.asc("year_month")), "year_month", "order_count",
+             "revenue"),
+        page("top_products_by_orders",
+             numbered(top_products_by_orders(w), F.desc("order_count"), F.asc("product_id")),
+             "product_id", "order_count", "total_revenue"),
+        page("top_buyers_last_activity",
+             numbered(top_buyers_last_activity(w), F.desc("purchase_count"), F.asc("customer_id")),
+             "customer_id", "purchase_count", moment="last_activity_date"),
+        page("customers_without_orders", lonely.withColumn("position", F.col("position") + 1), "customer_id",
+             moment="created_at"),
+    ])
+
+
+def purchase_funnel_by_month(w: dict[str, DataFrame]) -> DataFrame:
+    """Customers by month of their first product view, and how many went on to cart and purchase.
+
+    A step counts at or after the one before it, whatever the product. A customer bought if their
+    last purchase is not before their first cart after the view, so besides that cart only a first
+    and a last time per customer are needed, which are combined inside the map tasks.
+    """
+    events = w["fact_events"].where(F.col("event_timestamp").isNotNull()).select(
+        parse_key("customer_id").alias("customer_id"), "event_type", F.col("event_timestamp").alias("at")) \
+        .where(F.col("customer_id").isNotNull())
+    ends = events.where(F.col("event_type").isin("view", "purchase")).groupBy("customer_id").agg(
+        F.min(F.when(F.col("event_type") == "view", F.col("at"))).alias("viewed"),
+        F.max(F.when(F.col("event_type") == "purchase", F.col("at"))).alias("last_purchase")) \
+        .where(F.col("viewed").isNotNull())
+    carts = (events.where(F.col("event_type") == "add_to_cart").join(ends.select("customer_id", "viewed"), "customer_id")
+             .where(F.col("at") >= F.col("viewed")).groupBy("customer_id").agg(F.min("at").alias("carted")))
+    return (ends.join(carts, "customer_id", "left").groupBy(year_month("viewed").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("viewers"), F.count("carted").alias("carted"),
+                 F.count_if(F.col("last_purchase") >= F.col("carted")).alias("buyers")))
+
+
+def customer_first_order_cohorts(w: dict[str, DataFrame]) -> DataFrame:
+    """Per month of first order and later month: how many of those customers ordered again.
+
+    Orders are first reduced to one row per customer and month, so what a customer's window sees is
+    bounded by the time span.
+    """
+    month = F.year("order_timestamp") * 12 + F.month("order_timestamp")
+    active = (w["fact_orders"].where(counted() & F.col("order_timestamp").isNotNull())
+              .select("customer_id", month.alias("m"), year_month("order_timestamp").alias("order_month")).distinct())
+    first = F.min(F.struct("m", "order_month")).over(Window.partitionBy("customer_id"))
+    active = active.withColumn("first", first)
+    rows = active.groupBy(F.col("first.order_month").alias("cohort_month"), "order_month",
+                          (F.col("m") - F.col("first.m")).cast("int").alias("months_later")) \
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer of a cohort is active in its first month.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return rows.withColumn("cohort_customers", size).select(
+        "cohort_month", "order_month", "months_later", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("repeat_rate"))

@@ -113,3 +113,30 @@ LEFT JOIN (SELECT order_id, sum(amount) AS paid FROM fact_payments GROUP BY orde
 WHERE o.order_timestamp IS NOT NULL AND {_COUNTED}
 GROUP BY 1 ORDER BY 1
 """
+
+PURCHASE_FUNNEL_BY_MONTH_SQL = """
+WITH e AS (
+  SELECT CAST(regexp_extract(trim(customer_id), '^[0-9]+') AS BIGINT) AS customer, event_type, event_timestamp AS t
+  FROM fact_events WHERE event_timestamp IS NOT NULL
+),
+v AS (SELECT customer, min(t) AS viewed FROM e WHERE event_type = 'view' GROUP BY customer),
+c AS (SELECT v.customer, viewed, min(t) AS carted FROM v LEFT JOIN e
+      ON e.customer = v.customer AND event_type = 'add_to_cart' AND t >= viewed GROUP BY v.customer, viewed)
+SELECT strftime(viewed, '%Y-%m') AS year_month, count(*) AS viewers, count(carted) AS carted,
+       count(*) FILTER (EXISTS (SELECT 1 FROM e WHERE e.customer = c.customer AND event_type = 'purchase'
+                                AND t >= carted)) AS buyers
+FROM c GROUP BY 1
+"""
+
+CUSTOMER_FIRST_ORDER_COHORTS_SQL = """
+WITH o AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_timestamp) AS m FROM fact_orders
+  WHERE order_timestamp IS NOT NULL AND status <> 'cancelled'
+),
+f AS (SELECT customer_id, min(m) AS first FROM o GROUP BY customer_id),
+s AS (SELECT first, count(*) AS customers FROM f GROUP BY first)
+SELECT strftime(first, '%Y-%m') AS cohort_month, strftime(m, '%Y-%m') AS order_month,
+       date_diff('month', first, m) AS months_later, any_value(customers) AS cohort_customers,
+       count(*) AS active_customers, count(*) / any_value(customers) AS repeat_rate
+FROM o JOIN f USING (customer_id) JOIN s USING (first) GROUP BY first, m
+"""

@@ -224,6 +224,25 @@ def create_star_schema(spark: SparkSession, target: str) -> None:
         spark.createDataFrame([], ISSUE_SCHEMA).write.mode("ignore").json(log_path)
 
 
+def load_table(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Load rows into the stored table at ``path``, creating it if it is missing.
+
+    ``append`` adds the rows, ``replace`` leaves only them, and ``fail`` refuses with an error when
+    the table exists. Appended columns are matched by name and must be those of the table; their
+    values must fit its types. Rows are not checked for repeats.
+    """
+    modes = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
+    if mode not in modes:
+        raise ValueError(f"unknown load mode {mode!r}; use one of {', '.join(modes)}")
+    if mode == "append" and table_exists(df.sparkSession, path):
+        stored = df.sparkSession.read.parquet(path).schema
+        if set(stored.names) != set(df.columns):
+            raise ValueError(f"columns {sorted(df.columns)} do not match those of the table, "
+                             f"{sorted(stored.names)}")
+        df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in stored])
+    df.write.mode(modes[mode]).parquet(path)
+
+
 def write_issue_log(issues: DataFrame, path: str) -> None:
     """Replace the issue log with UTF-8 JSON Lines; non-ASCII text stays readable."""
     issues.write.mode("overwrite").option("encoding", "UTF-8").option("ignoreNullFields", "false") \
