@@ -93,3 +93,19 @@ def test_long_path_with_shuffled_ids_needs_few_rounds(spark):
     for node in reversed(order):
         least = want[node] = min(least, node)
     assert {r.id: r.new_id for r in graph.resolve_ids_recursive(u, l, max_rounds=11).collect()} == want
+
+
+def test_long_path_with_side_branches_takes_few_rounds(spark):
+    rng = random.Random(6)
+    ids = rng.sample(range(100_000), 20_000)
+    path, sides = ids[:10_000], ids[10_000:]
+    links = list(zip(path, path[1:])) + list(zip(path[::2], sides)) + list(zip(sides, sides[5000:]))[::7]
+    got = graph.resolve_ids_recursive(spark.createDataFrame([(v,) for v in ids], "id long"),
+                                      spark.createDataFrame(links, "id1 long, id2 long"), max_rounds=25)
+    after = {}
+    for a, b in links:
+        after.setdefault(a, []).append(b)
+    want = {}
+    for v in reversed(path + sides):
+        want[v] = min([v] + [want[b] for b in after.get(v, [])])
+    assert {r.id: r.new_id for r in got.collect()} == want

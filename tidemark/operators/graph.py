@@ -4,8 +4,9 @@
   its successors.
 * Transitive reach where every node has at most one successor: each round doubles the
   distance that a node's link spans, so a chain of n links takes about log2(n) rounds.
-* Transitive reach on other graphs: the least label of the successors, and of the node that
-  the label names, until no label changes.
+* Transitive reach on other graphs: a node takes the least label of its successors, and of the node
+  that its label names. Links to nodes that lead nowhere further are then dropped, and links to nodes
+  with a single successor go on to that one, so paths with side branches shrink by half each round.
 * Components: alternating large-star and small-star steps, which rewire all links of a
   component to its least node in few rounds, whatever the order of ids along a path.
 
@@ -41,27 +42,32 @@ def _nodes(users: DataFrame, user_id: str, edges: DataFrame) -> DataFrame:
         .unionByName(edges.select(F.col("b").alias("v"))).distinct()
 
 
-def _step(labels: DataFrame, edges: DataFrame, jump: bool) -> DataFrame:
+def _step(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """One round: labels (v, m) -> (v, m', previous m)."""
     via_edges = (edges.join(labels.select(F.col("v").alias("b"), F.col("m").alias("mb")), "b")
                  .groupBy("a").agg(F.min("mb").alias("me")).withColumnRenamed("a", "v"))
-    out = labels.join(via_edges, "v", "left") \
+    return labels.join(via_edges, "v", "left") \
         .select("v", F.least("m", F.coalesce("me", "m")).alias("m"), F.col("m").alias("prev"))
-    if jump:
-        target = labels.select(F.col("v").alias("jm"), F.col("m").alias("mm"))
-        out = out.join(target, out["m"] == target["jm"], "left") \
-            .select("v", F.least("m", F.coalesce("mm", "m")).alias("m"), "prev")
-    return out
 
 
-def _relax(labels: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
-    """Labels after rounds with jumping until none changes."""
+def _contract(labels: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Labels of any graph, after rounds that also shorten it, until none changes.
+
+    A link may skip a node with one successor, or drop a node with none, because its start has just
+    taken that node's label and keeps its way to all that lies behind it.
+    """
     for _ in range(max_rounds):
-        following = _step(labels, edges, jump=True).checkpoint(eager=True)
-        changed = following.where(F.col("m") != F.col("prev")).limit(1).count()
+        following = _step(labels, edges)
+        named = labels.select(F.col("v").alias("jm"), F.col("m").alias("mm"))
+        following = following.join(named, following["m"] == named["jm"], "left") \
+            .select("v", F.least("m", F.coalesce("mm", "m")).alias("m"), "prev").checkpoint(eager=True)
+        if following.where(F.col("m") != F.col("prev")).limit(1).count() == 0:
+            return following.drop("prev")
         labels = following.drop("prev")
-        if changed == 0:
-            return labels
+        onward = edges.groupBy(F.col("a").alias("b")).agg(F.count(F.lit(1)).alias("ways"), F.min("b").alias("next"))
+        edges = edges.join(onward, "b").select("a", F.when(F.col("ways") == 1, F.col("next"))
+                                               .otherwise(F.col("b")).alias("b")) \
+            .where("a <> b").distinct().checkpoint(eager=True)
     raise NoFixedPoint(f"labels still changing after {max_rounds} rounds")
 
 
@@ -141,12 +147,12 @@ def min_reachable_label(users: DataFrame, links: DataFrame, user_id: str = "id",
     labels = _nodes(users, user_id, edges).select("v", F.col("v").alias("m")).checkpoint(eager=True)
     if max_hops is not None:
         for _ in range(max_hops):
-            labels = _step(labels, edges, jump=False).drop("prev").checkpoint(eager=True)
+            labels = _step(labels, edges).drop("prev").checkpoint(eager=True)
     else:
         forks = edges.groupBy("a").count().where("count > 1").limit(1).count()
         # No shortest path is longer than the number of links.
         allowed = max_rounds or edges.count() + 2
-        labels = (_relax if forks else _double)(labels, edges, allowed)
+        labels = (_contract if forks else _double)(labels, edges, allowed)
     return ids.join(labels, "v").select(F.col("v").alias("id"), F.col("m").alias("new_id")) \
         .orderBy("id")
 
