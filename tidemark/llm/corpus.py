@@ -30,12 +30,12 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write a frame to the shared work folder and read it back, so later steps reuse it
     and a lost executor costs no recomputation of what came before."""
     spark = df.sparkSession
     path = f"{work_dir(spark, label)}/table"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -1,27 +1,39 @@
 """Remove byte strings that occur more than once in a corpus.
 
-Two equal strings of ``MIN_BYTES`` bytes share a position of a difference cover, whatever their
-places in their texts: both have a sampled suffix at the same distance from their start. So
-only the sampled suffixes are ranked first, by their beginnings. Where a sampled suffix ties
-with another, and nowhere else, all suffixes around it are compared to their full length. The
-suffixes are dealt out to buckets by hash, and Spark sorts one bucket at a time in bounded
-memory.
+Two equal strings of ``MIN_BYTES`` bytes share a place of a difference cover, wherever they stand:
+both have a sampled place at the same distance from their start. So the beginnings of the sampled
+suffixes are compared first, and only strings around a sampled suffix that ties with another are
+compared in full. Strings are compared by three independent hashes: one deals them out to buckets,
+which are sorted one at a time in bounded memory, and the other two are the key in the bucket.
+
+Texts are packed into pieces. A piece sends each different key once, without saying where it stands,
+and gets back one bit that tells whether another piece has it too. So a string that a third of all
+texts share is a few keys, and a key costs eight bytes instead of a row. Whole texts that occur
+more than once are found by their digest; only one of each is packed.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import id_and_text, read_table, staged, text_batches
 
 MIN_BYTES = 400
-COVER_ORDER = 3
+COVER_ORDER = 2
+PIECE_BYTES = 4 << 20
+# Text whose keys one bucket holds, and buckets at least.
+BUCKET_BYTES = 8 << 20
+MIN_BUCKETS = 16
+# Answers up to this size are broadcast to the pieces; larger ones are shuffled to them.
+BROADCAST_BYTES = 64 << 20
 
 
 def difference_cover(order: int = COVER_ORDER) -> tuple[int, np.ndarray]:
@@ -36,8 +48,8 @@ PERIOD, RESIDUES = difference_cover()
 # What a sampled suffix shares at least with that of an equal string.
 TIE_BYTES = MIN_BYTES - PERIOD + 1
 
-# Prime modulus and base of the two halves of a string's key.
-_HASHES = ((2147483647, 1103515245), (2147483629, 69069069))
+# Prime modulus and base of the three hashes.
+_HASHES = ((2147483647, 1103515245), (2147483629, 69069069), (2147483587, 48271))
 
 
 @functools.lru_cache(maxsize=8)
@@ -49,58 +61,144 @@ def _powers(base: int, prime: int, size: int) -> np.ndarray:
     return known
 
 
-def string_keys(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """62-bit keys of the strings of ``length`` bytes at ``starts``.
-
-    Two polynomial hashes of running sums give the halves of a key, so a string costs the same
-    whatever its length.
-    """
-    key = np.zeros(len(starts), np.uint64)
-    size = 1 << len(text).bit_length()
-    for prime, base in _HASHES:
-        forth, back = _powers(base, prime, size), _powers(pow(base, -1, prime), prime, size)
-        terms = (text + np.uint64(1)) * forth[:len(text)] % np.uint64(prime)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
-        between = (sums[starts + length] - sums[starts]) % np.uint64(prime)
-        key = (key << np.uint64(31)) | between * back[starts] % np.uint64(prime)
-    return key.view(np.int64)
-
-
-def _keys_of(batches, length: int, choose):
-    """``key, doc_id, at`` of the strings at the places that ``choose`` picks in each text."""
-    for batch in text_batches(batches):
-        for row in range(batch.num_rows):
-            text = np.frombuffer(batch.column("text")[row].as_py(), np.uint8).astype(np.uint64)
-            starts = choose(batch, row, len(text))
-            if len(starts):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(string_keys(text, starts, length)),
-                     pa.array([batch.column("doc_id")[row].as_py()] * len(starts), batch.column("doc_id").type),
-                     pa.array(starts.astype(np.int32))], ["key", "doc_id", "at"])
-
-
-def _sampled(_batch, _row, size: int) -> np.ndarray:
-    places = (np.arange(0, size, PERIOD)[:, None] + RESIDUES).ravel()
-    return places[places + TIE_BYTES <= size]
-
-
-def _around_ties(batch, row: int, size: int) -> np.ndarray:
-    """Starts of all full-length strings that contain a tied sample."""
-    change = np.zeros(size + 2, np.int64)
-    ties = batch.column("ties")[row].values.to_numpy()
+class Piece:
+    """Texts behind each other, with what it takes to hash any string in them."""
+
+    def __init__(self, text: bytes, sizes: np.ndarray):
+        self.text = np.frombuffer(text, np.uint8)
+        self.sizes = sizes
+        # Bytes from every place to the end of its own text.
+        self.room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(self.text))
+        self.power_size = 1 << len(text).bit_length()
+        letters = self.text.astype(np.uint64) + np.uint64(1)
+        self.sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(
+            letters * _powers(base, prime, self.power_size)[:len(text)] % np.uint64(prime))])
+            for prime, base in _HASHES]
+
+    def hashes(self, starts: np.ndarray, length: int) -> list[np.ndarray]:
+        """The three hashes of the strings of ``length`` bytes at ``starts``, from running sums, so a
+        string costs the same whatever its length."""
+        out = []
+        for sums, (prime, base) in zip(self.sums, _HASHES):
+            between = (sums[starts + length] - sums[starts]) % np.uint64(prime)
+            out.append(between * _powers(pow(base, -1, prime), prime, self.power_size)[starts] % np.uint64(prime))
+        return out
+
+
+class Strings:
+    """The different strings of one length at some places of a piece, by bucket and key."""
+
+    def __init__(self, piece: Piece, starts: np.ndarray, length: int, buckets: int):
+        high, low, third = piece.hashes(starts, length)
+        key, bucket = high << np.uint64(31) | low, third % np.uint64(buckets)
+        order = np.lexsort((key, bucket))
+        key, bucket = key[order], bucket[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (key[1:] != key[:-1]) | (bucket[1:] != bucket[:-1])
+        self.starts, self.order, self.number = starts, order, np.cumsum(new) - 1
+        self.keys, self.buckets = key[new], bucket[new].astype(np.int32)
+
+    def by_bucket(self) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets in use, and where the keys of each begin."""
+        return np.unique(self.buckets, return_index=True)
+
+    def repeated(self, answers) -> np.ndarray:
+        """The places whose string also starts elsewhere, in this piece or, by ``answers``, in another."""
+        twice = np.bincount(self.number, minlength=len(self.keys)) > 1
+        _, first = self.by_bucket()
+        ends = np.append(first, len(self.keys))[1:]
+        for begin, end, bits in zip(first, ends, answers):
+            twice[begin:end] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=end - begin).astype(bool)
+        return np.sort(self.starts[self.order[twice[self.number]]])
+
+
+def _samples(piece: Piece, buckets: int) -> Strings:
+    places = (np.arange(0, len(piece.text), PERIOD)[:, None] + RESIDUES).ravel()
+    places = places[places < len(piece.text)]
+    return Strings(piece, places[piece.room[places] >= TIE_BYTES], TIE_BYTES, buckets)
+
+
+def _around(piece: Piece, ties: np.ndarray, buckets: int) -> Strings:
+    """All full-length strings that contain a tied sample at a distance below the period."""
+    change = np.zeros(len(piece.text) + 1, np.int32)
     np.add.at(change, np.maximum(ties - PERIOD + 1, 0), 1)
     np.add.at(change, ties + 1, -1)
-    return np.flatnonzero(np.cumsum(change)[:max(0, size - MIN_BYTES + 1)])
+    near = np.cumsum(change)[:-1] > 0
+    return Strings(piece, np.flatnonzero(near & (piece.room >= MIN_BYTES)), MIN_BYTES, buckets)
 
 
-def _repeated(strings: DataFrame, name: str) -> DataFrame:
-    """``doc_id`` and the sorted places of its strings whose key occurs more than once.
+def _planes(keys: np.ndarray) -> bytes:
+    """Sorted keys byte by byte, highest first, which lets the shuffle's compression shorten them."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _keys(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
 
-    Keys are counted before the join, within each task first, so a key that a third of all
-    texts share never gathers its rows in one task.
-    """
-    repeated = strings.groupBy("key").count().where("count > 1").select("key")
-    return strings.join(repeated, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias(name))
+
+def _pieces_of(batches):
+    """Each piece of a batch with its row."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1)
+            yield Piece(row.column("text")[0].as_py(), np.array(row.column("sizes")[0].as_py())), row
+
+
+def _compare(pieces: DataFrame, find, name: str) -> DataFrame:
+    """``pieces`` with the column ``name``: the other pieces' answers about the strings that
+    ``find(piece, row)`` gives, one bit per string and one value per bucket, in order."""
+    def send(batches):
+        for piece, row in _pieces_of(batches):
+            strings = find(piece, row)
+            buckets, first = strings.by_bucket()
+            blobs = [_planes(k) for k in np.split(strings.keys, first[1:])] if len(buckets) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row.column("piece")[0].as_py()] * len(buckets), pa.int64()), pa.array(buckets, pa.int32()),
+                 pa.array(blobs, pa.binary())], ["piece", "bucket", "keys"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        sent = [_keys(blob) for blob in table.column("keys").to_pylist()]
+        _, number, count = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+        shared = np.split(count[number] > 1, np.cumsum([len(k) for k in sent])[:-1])
+        return pa.table([table.column("piece"), table.column("bucket"),
+                         pa.array([np.packbits(s).tobytes() for s in shared], pa.binary())],
+                        ["piece", "bucket", "bits"])
+
+    answers = staged(
+        pieces.mapInArrow(send, "piece long, bucket int, keys binary").groupBy("bucket")
+        .applyInArrow(answer, "piece long, bucket int, bits binary"), f"repeats-{name}")
+    size = answers.agg(F.sum(F.length("bits") + 16)).first()[0] or 0
+    listed = answers.groupBy("piece").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("bucket", "bits"))), lambda a: a["bits"]).alias(name))
+    return pieces.join(F.broadcast(listed) if size <= BROADCAST_BYTES else listed, "piece", "left")
+
+
+def _pack(texts: DataFrame, id_type: str) -> DataFrame:
+    """Texts packed into pieces: ``piece, ids, alone, sizes, text``."""
+    def pack(batches):
+        number, rows, size = TaskContext.get().partitionId() << 32, [], 0
+        id_kind = pa.null()
+
+        def piece():
+            ids, alone, parts = zip(*rows)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number], pa.int64()), pa.array([ids], pa.list_(id_kind)), pa.array([alone], pa.list_(pa.bool_())),
+                 pa.array([[len(p) for p in parts]], pa.list_(pa.int64())), pa.array([b"".join(parts)], pa.binary())],
+                ["piece", "ids", "alone", "sizes", "text"])
+
+        for batch in text_batches(batches):
+            id_kind = batch.column("doc_id").type
+            for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "alone", "text"))):
+                rows.append(row)
+                size += len(row[2])
+                if size >= PIECE_BYTES:
+                    yield piece()
+                    number, rows, size = number + 1, [], 0
+        if rows:
+            yield piece()
+
+    return texts.select("doc_id", "alone", "text").mapInArrow(
+        pack, f"piece long, ids array<{id_type}>, alone array<boolean>, sizes array<long>, text binary")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -108,37 +206,50 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if a string of ``MIN_BYTES`` bytes covers it that also starts anywhere else, in
     this text or another; all occurrences go. ``kept`` holds the other bytes. A missing text is
-    an empty one. Texts must have distinct ids.
+    an empty one. Ids may be missing or repeated; each row is a text of its own.
     """
-    texts = id_and_text(docs).withColumn("text", F.col("text").cast("binary"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"key long, doc_id {id_type}, at int"
-    samples = texts.mapInArrow(lambda b: _keys_of(b, TIE_BYTES, _sampled), schema)
-    ties = staged(_repeated(samples, "ties"), "repeats-ties")
-    tied = staged(texts.join(ties, "doc_id"), "repeats-tied")
-    strings = tied.mapInArrow(lambda b: _keys_of(b, MIN_BYTES, _around_ties), schema)
-    starts = staged(_repeated(strings, "starts"), "repeats-starts")
+    texts = id_and_text(docs).withColumn("text", F.col("text").cast("binary")) \
+        .withColumns({"digest": F.sha2("text", 256), "n_bytes": F.length("text").cast("long")})
+    copies = staged(texts.where(F.col("n_bytes") >= MIN_BYTES).groupBy("digest").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id")).where("copies > 1"), "repeats-copies")
+    texts = texts.join(copies, "digest", "left").withColumn("alone", F.col("copies").isNull())
+    long_texts = texts.where(F.col("n_bytes") >= MIN_BYTES)
+    pieces = staged(_pack(long_texts.where(F.col("alone") | F.col("doc_id").eqNullSafe(F.col("first_id"))), id_type),
+                    "repeats-pieces", compression="zstd")
+    buckets = max(MIN_BUCKETS, math.ceil((pieces.agg(F.sum(F.length("text"))).first()[0] or 0) / BUCKET_BYTES))
 
-    def cut(batches):
-        for batch in text_batches(batches):
-            rows = []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
-                text = np.frombuffer(text.as_py(), np.uint8)
-                change = np.zeros(len(text) + 1, np.int64)
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    change[at] += 1
-                    change[at + MIN_BYTES] -= 1
-                gone = np.cumsum(change)[:-1] > 0
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((len(text), int(gone.sum()), spans, text[~gone].tobytes()))
-            sizes, removed, spans, kept = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)),
-                 pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+    def around_ties(piece, row):
+        return _around(piece, _samples(piece, buckets).repeated(row.column("ties")[0].as_py() or ()), buckets)
 
-    return texts.join(starts, "doc_id", "left").mapInArrow(
-        cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    compared = _compare(_compare(pieces, lambda piece, _: _samples(piece, buckets), "ties"), around_ties, "starts")
+
+    def cut(batches):
+        for piece, row in _pieces_of(batches):
+            starts = around_ties(piece, row).repeated(row.column("starts")[0].as_py() or ())
+            change = np.zeros(len(piece.text) + 1, np.int64)
+            change[starts] += 1
+            change[starts + MIN_BYTES] -= 1
+            gone = np.cumsum(change)[:-1] > 0
+            rows, begin = [], 0
+            for doc_id, alone, size in zip(*(row.column(c)[0].as_py() for c in ("ids", "alone", "sizes"))):
+                text, out = piece.text[begin:begin + size], gone[begin:begin + size]
+                begin += size
+                if alone:
+                    spans = int(np.count_nonzero(np.diff(out.astype(np.int8), prepend=0) == 1))
+                    rows.append((doc_id, size, int(out.sum()), spans, text[~out].tobytes()))
+            columns = zip(*rows) if rows else [()] * 5
+            kinds = [row.column("ids").type.value_type, pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    single = compared.mapInArrow(cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    # A long text that occurs again goes whole, and a short one has no string to lose.
+    whole = texts.where(~F.col("alone") | (F.col("n_bytes") < MIN_BYTES)).select(
+        "doc_id", "n_bytes", F.when(F.col("alone"), 0).otherwise(F.col("n_bytes")).cast("long").alias("n_removed"),
+        F.when(F.col("alone"), 0).otherwise(1).cast("long").alias("n_spans"),
+        F.when(F.col("alone"), F.col("text")).otherwise(F.lit(b"")).alias("kept"))
+    return single.unionByName(whole)
 
 
 def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
