@@ -42,7 +42,7 @@ def _corpus():
     return texts
 
 
-@pytest.mark.parametrize("piece_bytes", [4 << 20, 3000])
+@pytest.mark.parametrize("piece_bytes", [256 << 10, 3000])
 def test_repeats_equal_a_byte_by_byte_search(spark, monkeypatch, piece_bytes):
     monkeypatch.setattr(repeated_text, "PIECE_BYTES", piece_bytes)
     monkeypatch.setattr(repeated_text, "BROADCAST_BYTES", 0 if piece_bytes < 4000 else 1 << 20)

@@ -3,8 +3,8 @@
 Two equal strings of ``MIN_BYTES`` bytes share a place of a difference cover, wherever they stand:
 both have a sampled place at the same distance from their start. So the beginnings of the sampled
 suffixes are compared first, and only strings around a sampled suffix that ties with another are
-compared in full. Strings are compared by three independent hashes: one deals them out to buckets,
-which are sorted one at a time in bounded memory, and the other two are the key in the bucket.
+compared in full. Strings are compared by two independent hashes: one deals them out to buckets, which are
+sorted one at a time in bounded memory, and the other is the key in the bucket.
 
 Texts are packed into pieces. A piece sends each different key once, without saying where it stands,
 and gets back one bit that tells whether another piece has it too. So a string that a third of all
@@ -14,7 +14,6 @@ more than once are found by their digest; only one of each is packed.
 
 from __future__ import annotations
 
-import functools
 import math
 from itertools import accumulate
 
@@ -28,7 +27,7 @@ from tidemark.llm.corpus import id_and_text, read_table, staged, text_batches
 
 MIN_BYTES = 400
 COVER_ORDER = 2
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 256 << 10
 # Text whose keys one bucket holds, and buckets at least.
 BUCKET_BYTES = 8 << 20
 MIN_BUCKETS = 16
@@ -45,53 +44,62 @@ def difference_cover(order: int = COVER_ORDER) -> tuple[int, np.ndarray]:
 
 
 PERIOD, RESIDUES = difference_cover()
-# What a sampled suffix shares at least with that of an equal string.
-TIE_BYTES = MIN_BYTES - PERIOD + 1
+# What a sampled suffix shares at least with that of an equal string, in whole words of eight bytes.
+TIE_BYTES = (MIN_BYTES - PERIOD + 1) // 8 * 8
 
-# Prime modulus and base of the three hashes.
-_HASHES = ((2147483647, 1103515245), (2147483629, 69069069), (2147483587, 48271))
+# Odd multipliers that mix the hashes of two neighbouring strings into one; each row is a hash of its own.
+_MIX = ((0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9), (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F))
 
 
-@functools.lru_cache(maxsize=8)
-def _powers(base: int, prime: int, size: int) -> np.ndarray:
-    """Powers of ``base`` modulo ``prime``, each round doubling how many are known."""
-    known = np.ones(1, np.uint64)
-    while len(known) < size:
-        known = np.concatenate([known, known * np.uint64(pow(base, len(known), prime)) % np.uint64(prime)])
-    return known
+def _join(left: np.ndarray, right: np.ndarray, mix: tuple[int, int]) -> np.ndarray:
+    """Hashes of strings from those of their two parts."""
+    out = left * np.uint64(mix[0])
+    out ^= right
+    out *= np.uint64(mix[1])
+    out ^= out >> np.uint64(31)
+    return out
 
 
 class Piece:
-    """Texts behind each other, with what it takes to hash any string in them."""
+    """Texts behind each other."""
 
     def __init__(self, text: bytes, sizes: np.ndarray):
         self.text = np.frombuffer(text, np.uint8)
-        self.sizes = sizes
         # Bytes from every place to the end of its own text.
         self.room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(self.text))
-        self.power_size = 1 << len(text).bit_length()
-        letters = self.text.astype(np.uint64) + np.uint64(1)
-        self.sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(
-            letters * _powers(base, prime, self.power_size)[:len(text)] % np.uint64(prime))])
-            for prime, base in _HASHES]
-
-    def hashes(self, starts: np.ndarray, length: int) -> list[np.ndarray]:
-        """The three hashes of the strings of ``length`` bytes at ``starts``, from running sums, so a
-        string costs the same whatever its length."""
-        out = []
-        for sums, (prime, base) in zip(self.sums, _HASHES):
-            between = (sums[starts + length] - sums[starts]) % np.uint64(prime)
-            out.append(between * _powers(pow(base, -1, prime), prime, self.power_size)[starts] % np.uint64(prime))
-        return out
+
+    def hashes(self, starts: np.ndarray, length: int, mix: tuple[int, int]) -> np.ndarray:
+        """Hashes of the strings of ``length`` bytes, a multiple of eight, at ``starts``.
+
+        Strings of 8, 16, 32 ... bytes are hashed at every place, each from two of half its length, and
+        those that make up ``length`` are joined.
+        """
+        if not len(starts):
+            return np.zeros(0, np.uint64)
+        size = 8
+        known = np.ndarray(len(self.text) - 7, "<u8", self.text, strides=(1,)).astype(np.uint64)
+        out, done = np.zeros(len(starts), np.uint64), 0
+        while True:
+            if length & size:
+                out = _join(out, known[starts + done], mix)
+                done += size
+            if done == length:
+                return out
+            known = _join(known[:-size], known[size:], mix)
+            size *= 2
 
 
 class Strings:
-    """The different strings of one length at some places of a piece, by bucket and key."""
+    """The different strings of one length at some places of a piece, by bucket and key.
+
+    Where ``strict``, the bucket comes from a hash of its own, and otherwise from the key.
+    """
 
-    def __init__(self, piece: Piece, starts: np.ndarray, length: int, buckets: int):
-        high, low, third = piece.hashes(starts, length)
-        key, bucket = high << np.uint64(31) | low, third % np.uint64(buckets)
-        order = np.lexsort((key, bucket))
+    def __init__(self, piece: Piece, starts: np.ndarray, length: int, buckets: int, strict: bool):
+        key = piece.hashes(starts, length, _MIX[0])
+        other = piece.hashes(starts, length, _MIX[1]) if strict else key
+        bucket = (other >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        order = np.lexsort((key, bucket)) if strict else np.argsort(key)
         key, bucket = key[order], bucket[order]
         new = np.ones(len(order), bool)
         new[1:] = (key[1:] != key[:-1]) | (bucket[1:] != bucket[:-1])
@@ -115,16 +123,21 @@ class Strings:
 def _samples(piece: Piece, buckets: int) -> Strings:
     places = (np.arange(0, len(piece.text), PERIOD)[:, None] + RESIDUES).ravel()
     places = places[places < len(piece.text)]
-    return Strings(piece, places[piece.room[places] >= TIE_BYTES], TIE_BYTES, buckets)
+    return Strings(piece, places[piece.room[places] >= TIE_BYTES], TIE_BYTES, buckets, strict=False)
 
 
-def _around(piece: Piece, ties: np.ndarray, buckets: int) -> Strings:
-    """All full-length strings that contain a tied sample at a distance below the period."""
+def _near(piece: Piece, ties: np.ndarray) -> np.ndarray:
+    """Whether a full-length string starts at each place and has a tied sample below the period."""
     change = np.zeros(len(piece.text) + 1, np.int32)
     np.add.at(change, np.maximum(ties - PERIOD + 1, 0), 1)
     np.add.at(change, ties + 1, -1)
-    near = np.cumsum(change)[:-1] > 0
-    return Strings(piece, np.flatnonzero(near & (piece.room >= MIN_BYTES)), MIN_BYTES, buckets)
+    return (np.cumsum(change)[:-1] > 0) & (piece.room >= MIN_BYTES)
+
+
+def _around(piece: Piece, row: pa.RecordBatch, buckets: int) -> Strings:
+    """The full-length strings around ties, as the row's column ``near`` marks them."""
+    near = np.unpackbits(np.frombuffer(row.column("near")[0].as_py(), np.uint8), count=len(piece.text))
+    return Strings(piece, np.flatnonzero(near), MIN_BYTES, buckets, strict=True)
 
 
 def _planes(keys: np.ndarray) -> bytes:
@@ -173,6 +186,10 @@ def _compare(pieces: DataFrame, find, name: str) -> DataFrame:
     return pieces.join(F.broadcast(listed) if size <= BROADCAST_BYTES else listed, "piece", "left")
 
 
+def _piece_schema(id_type: str) -> str:
+    return f"piece long, ids array<{id_type}>, alone array<boolean>, sizes array<long>, text binary"
+
+
 def _pack(texts: DataFrame, id_type: str) -> DataFrame:
     """Texts packed into pieces: ``piece, ids, alone, sizes, text``."""
     def pack(batches):
@@ -197,8 +214,7 @@ def _pack(texts: DataFrame, id_type: str) -> DataFrame:
         if rows:
             yield piece()
 
-    return texts.select("doc_id", "alone", "text").mapInArrow(
-        pack, f"piece long, ids array<{id_type}>, alone array<boolean>, sizes array<long>, text binary")
+    return texts.select("doc_id", "alone", "text").mapInArrow(pack, _piece_schema(id_type))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -219,14 +235,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     "repeats-pieces", compression="zstd")
     buckets = max(MIN_BUCKETS, math.ceil((pieces.agg(F.sum(F.length("text"))).first()[0] or 0) / BUCKET_BYTES))
 
-    def around_ties(piece, row):
-        return _around(piece, _samples(piece, buckets).repeated(row.column("ties")[0].as_py() or ()), buckets)
+    packed = pieces.columns
+
+    def mark(batches):
+        for piece, row in _pieces_of(batches):
+            ties = _samples(piece, buckets).repeated(row.column("ties")[0].as_py() or ())
+            near = pa.array([np.packbits(_near(piece, ties)).tobytes()], pa.binary())
+            yield row.select(packed).append_column("near", near)
 
-    compared = _compare(_compare(pieces, lambda piece, _: _samples(piece, buckets), "ties"), around_ties, "starts")
+    ties = _compare(pieces, lambda piece, _: _samples(piece, buckets), "ties")
+    marked = staged(ties.mapInArrow(mark, f"{_piece_schema(id_type)}, near binary"), "repeats-near", compression="zstd")
+    compared = _compare(marked, lambda piece, row: _around(piece, row, buckets), "starts")
 
     def cut(batches):
         for piece, row in _pieces_of(batches):
-            starts = around_ties(piece, row).repeated(row.column("starts")[0].as_py() or ())
+            starts = _around(piece, row, buckets).repeated(row.column("starts")[0].as_py() or ())
             change = np.zeros(len(piece.text) + 1, np.int64)
             change[starts] += 1
             change[starts + MIN_BYTES] -= 1
