@@ -31,8 +31,10 @@ PIECE_BYTES = 256 << 10
 # Text whose keys one bucket holds, and buckets at least.
 BUCKET_BYTES = 8 << 20
 MIN_BUCKETS = 16
-# Answers up to this size are broadcast to the pieces; larger ones are shuffled to them.
+# Tables up to this size are broadcast to the texts or pieces; for larger ones both sides are shuffled.
 BROADCAST_BYTES = 64 << 20
+# What a row of the table of copied texts takes at most.
+COPIES_ROW_BYTES = 128
 
 
 def difference_cover(order: int = COVER_ORDER) -> tuple[int, np.ndarray]:
@@ -157,6 +159,10 @@ def _pieces_of(batches):
             yield Piece(row.column("text")[0].as_py(), np.array(row.column("sizes")[0].as_py())), row
 
 
+def _sent(table: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def _compare(pieces: DataFrame, find, name: str) -> DataFrame:
     """``pieces`` with the column ``name``: the other pieces' answers about the strings that
     ``find(piece, row)`` gives, one bit per string and one value per bucket, in order."""
@@ -183,7 +189,7 @@ def _compare(pieces: DataFrame, find, name: str) -> DataFrame:
     size = answers.agg(F.sum(F.length("bits") + 16)).first()[0] or 0
     listed = answers.groupBy("piece").agg(F.transform(
         F.array_sort(F.collect_list(F.struct("bucket", "bits"))), lambda a: a["bits"]).alias(name))
-    return pieces.join(F.broadcast(listed) if size <= BROADCAST_BYTES else listed, "piece", "left")
+    return pieces.join(_sent(listed, size), "piece", "left")
 
 
 def _piece_schema(id_type: str) -> str:
@@ -229,7 +235,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .withColumns({"digest": F.sha2("text", 256), "n_bytes": F.length("text").cast("long")})
     copies = staged(texts.where(F.col("n_bytes") >= MIN_BYTES).groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id")).where("copies > 1"), "repeats-copies")
-    texts = texts.join(copies, "digest", "left").withColumn("alone", F.col("copies").isNull())
+    texts = texts.join(_sent(copies, copies.count() * COPIES_ROW_BYTES), "digest", "left").withColumn("alone", F.col("copies").isNull())
     long_texts = texts.where(F.col("n_bytes") >= MIN_BYTES)
     pieces = staged(_pack(long_texts.where(F.col("alone") | F.col("doc_id").eqNullSafe(F.col("first_id"))), id_type),
                     "repeats-pieces", compression="zstd")
