@@ -1,9 +1,10 @@
 """Find personal data in texts: addresses, card and phone numbers.
 
-Four strict formats are always reported. Beside them, loose patterns propose anything that
-resembles a number or an address. Boosted trees judge the proposals by format and context,
-trained on which proposals of the corpus are of a strict format, and a threshold that is
-calibrated on a held-out part decides which are reported too. All steps are Spark expressions.
+Four strict formats are always reported. Beside them, loose patterns propose anything else that
+resembles a number or an address. Boosted trees learn from the strict matches what personal
+data looks like apart from the marks that make a match strict: how the digits are grouped, how
+an address ends, which words come before. Proposals that look the same are reported too. All
+steps are Spark expressions.
 """
 
 from __future__ import annotations
@@ -30,11 +31,13 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 
 # Generators of proposals: numbers of seven digits or more, and spelt-out addresses.
-PROPOSALS = {
-    "number": r"(?<![0-9A-Za-z+(])[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])",
-    "address": rf"(?<!{_LOCAL}){_LOCAL}++\x20?(?:@|[(\[]at[)\]]|at(?=\x20))\x20?"
-               r"[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[]dot[)\]]|dot(?=\x20))\x20?[A-Za-z0-9-]++)++",
-}
+NUMBER = r"(?<![0-9A-Za-z+(])[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])"
+ADDRESS = (rf"(?<!{_LOCAL}){_LOCAL}++\x20?(?:@|[(\[]at[)\]]|at(?=\x20))\x20?"
+           r"[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[]dot[)\]]|dot(?=\x20))\x20?[A-Za-z0-9-]++)++")
+CARD_DIGITS = 14
+
+# Usual ends of an address.
+ENDING = r"(?:com|org|net|edu|gov|info|[a-z]{2})$"
 
 # Words before a proposal that say what it is, or that it is something harmless.
 CONTEXT = (
@@ -44,23 +47,31 @@ CONTEXT = (
     "(?i)(order|invoice|isbn|version|serial|total)",
 )
 CONTEXT_CHARS = 30
-MIN_PRECISION = 0.95
 
+# Least share of strict matches among look-alikes for which a proposal is ever reported.
+MIN_SCORE = 0.05
 
-def located(pattern: str, needs: str = "") -> Column:
-    """``start, end, value, before`` of every match in ``text``, in code points.
+# Matches whose positions are summed at a time.
+BLOCK = 128
 
-    The text between the matches gives their positions.
-    """
-    matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    gaps = F.split("text", pattern, -1)
-    parts = F.zip_with(gaps, matches, lambda gap, value: F.struct(
-        F.length(gap).alias("gap"), value.alias("value"),
-        F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")))
+# Stands for the characters of strict matches where the loose patterns search.
+MASK = "\0"
+
+_KIND_CODES = {"email": 1, "card": 2, "phone": 3}
+_FEATURE_BITS = 4
+_FEATURES = 5 + len(CONTEXT)
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _walk(parts: Column, start: Column) -> Column:
+    """``start, end, value, before`` of matches that follow each other from ``start``."""
     nothing = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)")
-    walked = F.aggregate(
-        F.filter(parts, lambda p: p["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), nothing.alias("found")),
+    return F.aggregate(
+        parts, F.struct(start.alias("at"), nothing.alias("found")),
         lambda done, p: F.struct(
             (done["at"] + p["gap"] + F.length(p["value"])).alias("at"),
             F.concat(done["found"], F.array(F.struct(
@@ -68,9 +79,34 @@ def located(pattern: str, needs: str = "") -> Column:
                 (done["at"] + p["gap"] + F.length(p["value"])).alias("end"),
                 p["value"].alias("value"), p["before"].alias("before")))).alias("found")),
         lambda done: done["found"])
+
+
+def located(pattern: str, needs: str = "", text: str = "text") -> Column:
+    """``start, end, value, before`` of every match in a text column, in code points.
+
+    The text between the matches gives their positions. They are summed in blocks, so that
+    the time stays in proportion to the matches in very long texts.
+    """
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.filter(F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(
+        F.length(gap).alias("gap"), value.alias("value"),
+        F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"))), lambda p: p["value"].isNotNull())
+    blocks = _bound(parts, lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(p) - 1) / BLOCK).cast("int")),
+        lambda b: F.slice(p, b * BLOCK + 1, F.lit(BLOCK))))
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, p: n + p["gap"] + F.length(p["value"]))
+
+    def starts(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.array(F.lit(0)), lambda done, block: F.concat(
+            done, F.array(F.element_at(done, -1) + length(block))))
+
+    walked = _bound(blocks, lambda b: F.flatten(F.zip_with(
+        b, F.slice(starts(b), F.lit(1), F.size(b)), _walk)))
     # Most texts lack the one character that an email or a phone number can't do without.
-    return F.when(F.col("text").contains(needs) & F.col("text").rlike(pattern), walked) \
-        .otherwise(nothing)
+    return F.when(F.col(text).contains(needs) & F.col(text).rlike(pattern), walked).otherwise(
+        F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)"))
 
 
 def digits(value: Column) -> Column:
@@ -104,79 +140,115 @@ def _checked(kind: str) -> Column:
     return F.filter(located(PATTERNS[kind], NEEDS.get(kind, "")), lambda m: check(m["value"])).alias(kind)
 
 
-def _features(m: Column) -> Column:
-    """Format and context of a proposal, as a small set of distinct number lists."""
-    value, n = m["value"], F.length(digits(m["value"]))
-    flags = [value.startswith("+"), value.contains("("), value.contains("-"), value.contains("."),
-             value.contains(" "), value.contains("@"), value.rlike("[A-Za-z]"),
-             (n >= 16) & passes_luhn(value), *(m["before"].rlike(word) for word in CONTEXT)]
-    return F.array(F.least(n, F.lit(20)).cast("double"), *(x.cast("double") for x in flags))
+def _masked(kind: str) -> Column:
+    """``rest`` with the strict matches of a kind masked, all positions kept."""
+    pattern, check = PATTERNS[kind], CHECKS[kind]
+    matches = F.regexp_extract_all("rest", F.lit(pattern), F.lit(0))
+    pieces = F.zip_with(F.split("rest", pattern, -1), matches, lambda gap, value: F.concat(
+        gap, F.coalesce(F.when(check(value), F.repeat(F.lit(MASK), F.length(value))).otherwise(value),
+                        F.lit(""))))
+    return F.when(F.col("rest").contains(NEEDS.get(kind, "")) & F.col("rest").rlike(pattern),
+                  F.array_join(pieces, "")).otherwise(F.col("rest"))
+
+
+def _features(kind: Column, m: Column) -> Column:
+    """Format and context of a match as one number, four bits for each feature.
+
+    A country code, an at sign and the exact number of a card's digits make a match strict, so
+    the trees never see them.
+    """
+    value = m["value"]
+    number = F.regexp_replace(value, r"^\+[0-9]{1,3}(?:[\x20.-]+|(?=\())", "")
+    formats = {
+        "email": [value.rlike(ENDING), value.rlike(r"\.\x20"), value.rlike(r"(?i)\bat\b.*\.")],
+        "card": [passes_luhn(value), value.rlike(r"[\x20-]")],
+        "phone": [F.length(digits(number)), F.length(F.regexp_extract(number, "[0-9]+", 0)),
+                  F.length(F.regexp_extract(number, "[0-9]+$", 0)), number.contains("(")],
+    }
+
+    def packed(features: list[Column], first: int) -> Column:
+        code = F.lit(0).cast("long")
+        for place, feature in enumerate(features, first):
+            small = F.least(feature.cast("long"), F.lit((1 << _FEATURE_BITS) - 1))
+            code = code + F.shiftleft(small, place * _FEATURE_BITS)
+        return code
+
+    layout = F.lit(None).cast("long")
+    for name, features in formats.items():
+        layout = F.when(kind == name, packed([F.lit(_KIND_CODES[name]), *features], 0)).otherwise(layout)
+    return layout + packed([m["before"].rlike(word) for word in CONTEXT], 5)
 
 
 def proposals(strict: DataFrame) -> DataFrame:
-    """Add ``proposed``: spans of the loose patterns, their features, and whether a strict
-    match overlaps them."""
-    found = strict.withColumn("strict", F.concat(*KINDS)).withColumn(
-        "proposed", F.concat(*(located(p) for p in PROPOSALS.values())))
-    return found.withColumn("proposed", F.transform("proposed", lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"),
-        F.when(m["value"].rlike("[A-Za-z@]"), "email").when(
-            F.length(digits(m["value"])) >= 16, "card").otherwise("phone").alias("kind"),
-        _features(m).alias("features"),
-        F.exists("strict", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])).alias("known"))))
-
-
-def accepted_features(proposed: DataFrame, min_precision: float = MIN_PRECISION) -> list[list[float]]:
-    """The feature lists whose proposals are reported.
-
-    Proposals of all documents are counted by features first, so the trees are fitted on a
-    table whose size is bounded by the number of feature lists. One fold of the documents
-    calibrates: the threshold is the lowest score at which the proposals from there upwards
-    are of a strict format with ``min_precision``.
+    """Add ``proposed``: what the loose patterns find where no strict match lies, with its
+    position, kind and features."""
+    masked = strict.withColumn("rest", F.col("text"))
+    for kind in KINDS:
+        masked = masked.withColumn("rest", _masked(kind))
+
+    def judged(kind):
+        return lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"),
+                                  kind(m).alias("kind"), _features(kind(m), m).alias("features"))
+
+    return masked.withColumn("proposed", F.concat(
+        F.transform(located(ADDRESS, text="rest"), judged(lambda m: F.lit("email"))),
+        F.transform(located(NUMBER, text="rest"), judged(lambda m: F.when(
+            F.length(digits(m["value"])) >= CARD_DIGITS, "card").otherwise("phone"))))).drop("rest")
+
+
+def accepted_features(proposed: DataFrame, min_score: float = MIN_SCORE) -> list[int]:
+    """The features whose proposals are reported.
+
+    Strict matches and proposals of all documents are counted by features first, so the trees
+    are fitted on a table whose size is bounded by the number of different features. They give
+    the share of strict matches among look-alikes. Personal data in a loose format counts as
+    not strict, so that share is below 1 even for certain finds: the threshold is half of what
+    strict matches of the same kind reach in one fold of documents, which the fit leaves out.
     """
+    def strict(kind: str) -> Column:
+        return F.transform(kind, lambda m: F.struct(
+            _features(F.lit(kind), m).alias("features"), F.lit(1.0).alias("label")))
+
+    examples = F.concat(*map(strict, _KIND_CODES), F.transform("proposed", lambda m: F.struct(
+        m["features"].alias("features"), F.lit(0.0).alias("label"))))
     counts = staged(
-        proposed.select((fold(F.col("doc_id")) == 0).alias("calibrates"), F.inline("proposed"))
-        .groupBy("features", F.col("known").cast("double").alias("label"), "calibrates").count(),
-        "personal-data-counts")
+        proposed.select((F.coalesce(fold(F.col("doc_id")), F.lit(1)) == 0).alias("calibrates"),
+                        F.inline(examples))
+        .groupBy("features", "label", "calibrates").count(), "personal-data-counts")
     fitted = counts.where("NOT calibrates")
     if fitted.select("label").distinct().count() < 2:
         return []
-    vector = array_to_vector("features").alias("vector")
+    each = F.array(*(F.shiftright("features", i * _FEATURE_BITS).bitwiseAND((1 << _FEATURE_BITS) - 1)
+                     .cast("double") for i in range(_FEATURES)))
+    vector = array_to_vector(each).alias("vector")
     trees = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="count", maxIter=10,
-                          maxDepth=3, seed=7)
+                          maxDepth=4, seed=7)
     model = trees.fit(fitted.select(vector, "label", F.col("count").cast("double")).coalesce(1))
     scored = model.transform(counts.select("*", vector)).select(
         "features", "label", "calibrates", "count",
-        F.round(vector_to_array("probability")[1], 6).alias("score"))
-    levels = scored.groupBy("score").agg(
-        F.sum(F.when(F.col("calibrates"), F.col("count") * F.col("label")).otherwise(0)).alias("right"),
-        F.sum(F.when(F.col("calibrates"), F.col("count")).otherwise(0)).alias("all")).collect()
-    right = total = 0
-    threshold = 2.0
-    for level in sorted(levels, key=lambda r: -r["score"]):
-        right, total = right + level["right"], total + level["all"]
-        if total and right >= min_precision * total:
-            threshold = level["score"]
-    return [r.features for r in scored.where(F.col("score") >= threshold).where("label = 0")
+        F.col("features").bitwiseAND((1 << _FEATURE_BITS) - 1).alias("kind"),
+        vector_to_array("probability")[1].alias("score"))
+    reached = scored.where("calibrates AND label = 1").groupBy("kind").agg(
+        (F.sum(F.col("score") * F.col("count")) / F.sum("count")).alias("reached"))
+    return [r.features for r in scored.where("label = 0").join(reached, "kind")
+            .where(F.col("score") >= F.greatest(F.lit(min_score), F.col("reached") / 2))
             .select("features").distinct().collect()]
 
 
-def find(docs: DataFrame) -> DataFrame:
+def find(docs: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """Personal data of every whole text; a missing text has none.
 
     ``spans`` lists ``kind:start:end`` by kind, then start, in code points, the end exclusive.
     ``base_sha256`` digests the list of the strict formats alone. The loose patterns add spans
-    only where no strict match lies.
+    only where no strict match lies; which of them count is learned from ``examples``, by
+    default the documents themselves. Without any strict match to learn from, none is added.
     """
     proposed = proposals(strict_matches(docs))
-    accepted = accepted_features(proposed)
-    known = F.array(*(F.array(*map(F.lit, f)) for f in accepted)) if accepted else None
+    accepted = accepted_features(proposed if examples is None else proposals(strict_matches(examples)))
 
     def added(kind: str) -> Column:
-        if known is None:
-            return F.expr("cast(array() as array<struct<start:int,end:int>>)")
-        return F.transform(F.filter("proposed", lambda m: ~m["known"] & (m["kind"] == kind)
-                                    & F.array_contains(known, m["features"])), _span)
+        return F.transform(F.filter("proposed", lambda m: (m["kind"] == kind)
+                                    & m["features"].isin(accepted)), _span)
 
     def listed(kind: str, spans: Column) -> Column:
         return F.transform(F.array_sort(spans), lambda m: F.concat_ws(
