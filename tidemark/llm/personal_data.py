@@ -180,8 +180,12 @@ def _features(kind: Column, m: Column) -> Column:
 
 
 def proposals(strict: DataFrame) -> DataFrame:
-    """Add ``proposed``: what the loose patterns find where no strict match lies, with its
-    position, kind and features."""
+    """``doc_id``, the strict matches of each kind, and ``proposed``: what the loose patterns
+    find where no strict match lies.
+
+    All come with position, kind and features instead of their text, and are written to the
+    shared work folder, so that texts are searched once.
+    """
     masked = strict.withColumn("rest", F.col("text"))
     for kind in KINDS:
         masked = masked.withColumn("rest", _masked(kind))
@@ -190,10 +194,15 @@ def proposals(strict: DataFrame) -> DataFrame:
         return lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"),
                                   kind(m).alias("kind"), _features(kind(m), m).alias("features"))
 
-    return masked.withColumn("proposed", F.concat(
+    found = masked.select("doc_id", *(F.transform(k, judged(_always(k))).alias(k) for k in KINDS), F.concat(
         F.transform(located(ADDRESS, text="rest"), judged(lambda m: F.lit("email"))),
         F.transform(located(NUMBER, text="rest"), judged(lambda m: F.when(
-            F.length(digits(m["value"])) >= CARD_DIGITS, "card").otherwise("phone"))))).drop("rest")
+            F.length(digits(m["value"])) >= CARD_DIGITS, "card").otherwise("phone")))).alias("proposed"))
+    return staged(found, "personal-data-spans")
+
+
+def _always(kind: str):
+    return lambda m: F.lit(kind)
 
 
 def accepted_features(proposed: DataFrame, min_score: float = MIN_SCORE) -> list[int]:
@@ -206,8 +215,7 @@ def accepted_features(proposed: DataFrame, min_score: float = MIN_SCORE) -> list
     strict matches of the same kind reach in one fold of documents, which the fit leaves out.
     """
     def strict(kind: str) -> Column:
-        return F.transform(kind, lambda m: F.struct(
-            _features(F.lit(kind), m).alias("features"), F.lit(1.0).alias("label")))
+        return F.transform(kind, lambda m: F.struct(m["features"].alias("features"), F.lit(1.0).alias("label")))
 
     examples = F.concat(*map(strict, _KIND_CODES), F.transform("proposed", lambda m: F.struct(
         m["features"].alias("features"), F.lit(0.0).alias("label"))))
