@@ -89,6 +89,10 @@ def unplayed_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return music.unplayed_songs(_m(spark, tables_dir))
 
 
+def weekly_song_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return music.weekly_song_charts(_m(spark, tables_dir))
+
+
 # Listener analyses ---------------------------------------------------------------------------
 
 def unify_listener_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,6 +109,12 @@ def active_listeners_by_region(spark: SparkSession, tables_dir: str) -> DataFram
     return listeners.active_listeners_by_region(unify_listener_log(spark, tables_dir))
 
 
+def artist_payout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly artist shares by all plays together and by what each listener played."""
+    return listeners.artist_payout_shares(unify_listener_log(spark, tables_dir), *(
+        read_table(spark, tables_dir, name) for name in ("songs", "albums", "artists")))
+
+
 def recommend_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten new songs per listener, learned from the plays before the last three months."""
     return listeners.recommend_songs(unify_listener_log(spark, tables_dir),
@@ -271,6 +281,10 @@ def customer_first_order_cohorts(spark: SparkSession, tables_dir: str) -> DataFr
     return retail.customer_first_order_cohorts(_w(spark, tables_dir))
 
 
+def order_last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.order_last_touch(_w(spark, tables_dir))
+
+
 # Warehouse load -----------------------------------------------------------------------------
 
 def retail_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,6 +99,34 @@ def active_listeners_by_region(plays: DataFrame) -> DataFrame:
         F.count_if("returned").alias("returned_listeners"), F.sum("plays").alias("plays"))
 
 
+def artist_payout_shares(plays: DataFrame, songs: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each artist's share of a month's subscription money, settled in two ways.
+
+    ``pool_share`` divides by all plays of the month. ``listener_share`` splits every listener's
+    money by what that listener played and averages over the month's listeners. Plays of songs
+    without a known artist belong to the NULL artist, so both shares add up to 1. Plays are
+    counted per listener and song first; a listener then has at most one row per artist.
+    """
+    owner = songs.select("song_id", "album_id").join(albums.select("album_id", "artist_id"), "album_id") \
+        .join(artists.select("artist_id"), "artist_id").select("song_id", "artist_id")
+    per_song = _known(plays).groupBy(year_month("listen_time").alias("year_month"), "listener_id", "song_id") \
+        .agg(F.count(F.lit(1)).alias("plays"))
+    per_artist = per_song.join(owner, "song_id", "left") \
+        .groupBy("year_month", "listener_id", "artist_id").agg(F.sum("plays").alias("plays"))
+    own = Window.partitionBy("year_month", "listener_id")
+    parts = per_artist.withColumns({
+        "part": F.col("plays") / F.sum("plays").over(own),
+        "first": F.row_number().over(own.orderBy("artist_id")) == 1,
+    })
+    shares = parts.groupBy("year_month", "artist_id").agg(
+        F.sum("plays").alias("plays"), F.sum("part").alias("parts"), F.count_if("first").alias("listeners"))
+    month = Window.partitionBy("year_month")
+    return shares.select(
+        "year_month", "artist_id", "plays",
+        (F.col("plays") / F.sum("plays").over(month)).alias("pool_share"),
+        (F.col("parts") / F.sum("listeners").over(month)).alias("listener_share"))
+
+
 # Recommendations -----------------------------------------------------------------------------
 
 def earlier_plays(plays: DataFrame, held_back_months: int = HELD_BACK_MONTHS) -> DataFrame:

@@ -185,3 +185,25 @@ def genre_share_by_region_month(m: dict[str, DataFrame]) -> DataFrame:
         .agg(F.sum("plays").alias("listens"))
     total = Window.partitionBy("region", "year_month")
     return per_genre.withColumn("share", F.col("listens") / F.sum("listens").over(total))
+
+
+def weekly_song_charts(m: dict[str, DataFrame], size: int = 100) -> DataFrame:
+    """Weekly charts per region with each song's earlier course.
+
+    Weeks start on Monday. Equal plays rank by lesser song id. ``previous_position`` is the
+    place in the chart of the week just before; ``best_position`` and ``weeks_on_chart`` cover
+    the charts up to the row's own week, so later plays never change a published chart. Songs
+    are counted before they are ranked, and only chart rows are followed through the weeks.
+    """
+    week = F.date_trunc("week", "listen_time").cast("date")
+    counts = m["listening_logs"].where("listen_time IS NOT NULL") \
+        .groupBy("region", week.alias("week_start"), "song_id").agg(F.count(F.lit(1)).alias("plays"))
+    ranked = Window.partitionBy("region", "week_start").orderBy(F.desc("plays"), "song_id")
+    chart = counts.withColumn("position", F.row_number().over(ranked)).where(F.col("position") <= size)
+    course = Window.partitionBy("region", "song_id").orderBy("week_start")
+    week_before = F.lag("week_start").over(course) == F.date_sub("week_start", 7)
+    return chart.select(
+        "region", "week_start", "position", "song_id", "plays",
+        F.when(week_before, F.lag("position").over(course)).alias("previous_position"),
+        F.min("position").over(course).alias("best_position"),
+        F.row_number().over(course).alias("weeks_on_chart"))

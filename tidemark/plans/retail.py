@@ -245,3 +245,41 @@ def customer_first_order_cohorts(w: dict[str, DataFrame]) -> DataFrame:
     return rows.withColumn("cohort_customers", size).select(
         "cohort_month", "order_month", "months_later", "cohort_customers", "active_customers",
         (F.col("active_customers") / F.col("cohort_customers")).alias("repeat_rate"))
+
+
+def _latest_before(orders: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
+    """``order_id, latest``: the greatest ``event`` of the same keys at or before each order's time.
+
+    ``event`` is a struct that starts with its time. Orders and events are put in order within
+    a day only; earlier days are represented by their latest event. So even a customer with a
+    large part of all events is spread over the days.
+    """
+    rows = orders.select(*keys, "at", "order_id", F.lit(None).cast(events.schema["event"].dataType).alias("event")) \
+        .unionByName(events.select(*keys, "at", F.lit(None).cast("bigint").alias("order_id"), "event")) \
+        .dropna(subset=[*keys, "at"]).withColumn("day", F.to_date("at"))
+    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*keys, "day").agg(F.max("event").alias("event")) \
+        .select(*keys, "day", F.max("event").over(earlier_days).alias("carried"))
+    same_day = Window.partitionBy(*keys, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("latest", F.max("event").over(same_day)).where("order_id IS NOT NULL") \
+        .join(carried, [*keys, "day"]).select("order_id", F.coalesce("latest", "carried").alias("latest"))
+
+
+def order_last_touch(w: dict[str, DataFrame]) -> DataFrame:
+    """What each order's customer last did on the site before it, and when they last looked at
+    the ordered product.
+
+    Events at the order's own time count. At equal times the greatest event id text wins, then
+    the greatest type. Orders without a time or an earlier event have NULLs.
+    """
+    orders = w["fact_orders"].select("order_id", "customer_id", "product_id", F.col("order_timestamp").alias("at"))
+    events = w["fact_events"].select(
+        parse_key("customer_id").alias("customer_id"), parse_key("product_id").alias("product_id"),
+        F.col("event_timestamp").alias("at"), F.struct("event_timestamp", "event_id", "event_type").alias("event")) \
+        .where("at IS NOT NULL")
+    last = _latest_before(orders, events, ["customer_id"]).withColumnRenamed("latest", "last")
+    seen = _latest_before(orders, events, ["customer_id", "product_id"]).withColumnRenamed("latest", "seen")
+    return orders.select("order_id").join(last, "order_id", "left").join(seen, "order_id", "left").select(
+        "order_id", F.col("last.event_timestamp").alias("last_event_time"),
+        F.col("last.event_type").alias("last_event_type"),
+        F.col("seen.event_timestamp").alias("last_product_event_time"))
