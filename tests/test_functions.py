@@ -174,3 +174,13 @@ def test_timestamps_followed_by_a_line_break_are_rejected(spark):
     good = ["2021-01-05", "05.01.2021", "1/5/2021", "2021/1/5", "2021-01-05 10:00"]
     assert None not in _apply(spark, parse_timestamp, good)
     assert _apply(spark, parse_timestamp, [text + "\n" for text in good]) == [None] * 5
+
+
+def test_usual_spellings_give_the_values_of_the_general_rules(spark):
+    """A leading space takes the text through the general rules, which strip it."""
+    for parse, texts in ((parse_key, ["0", "007", "9" * 18]), (parse_whole, ["0", "12", "9" * 18]),
+                         (parse_money, ["0", "12.5", "99999999.99", "00.10"])):
+        assert _apply(spark, parse, texts) == _apply(spark, parse, [" " + t for t in texts])
+    pairs = [("3", "19.99"), ("9999999", "99999999.99"), ("0", "5"), ("12", "0.5")]
+    rows = spark.createDataFrame(pairs, "q string, p string").selectExpr("q", "p", "' ' || q AS q2")
+    assert all(r.a == r.b for r in rows.select(line_amount("q", "p").alias("a"), line_amount("q2", "p").alias("b")).collect())
