@@ -115,6 +115,20 @@ def test_json_handoff_loses_nothing(spark):
     assert all(r.identical and r.rows_written == r.rows_read for r in rows)
 
 
+def test_json_handoff_compares_the_rows_in_one_grouping(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "product_id bigint, product_name string").selectExpr(
+        "*", "'c' AS category", "cast(1.5 AS decimal(18,2)) AS price", "'RUB' AS currency", "true AS is_active")
+    same = warehouse.json_handoff(spark, {"products": rows}, work_dir(spark, "t-handoff"))
+    assert [tuple(r) for r in same.collect()] == [("dim_products", 3, 3, True)]
+    assert "Generate" not in same._jdf.queryExecution().toString()
+    read = warehouse.read_json_records
+    # One of two equal rows is lost and another row doubled.
+    monkeypatch.setattr(warehouse, "read_json_records", lambda *a: (
+        lambda df: df.distinct().unionByName(df.where("product_id = 2")))(read(*a)))
+    changed = warehouse.json_handoff(spark, {"products": rows}, work_dir(spark, "t-handoff"))
+    assert [tuple(r) for r in changed.collect()] == [("dim_products", 3, 3, False)]
+
+
 def test_issue_log_overwrites_and_keeps_text_readable(spark):
     _, issues = quality.clean_bundle(read_raw_bundle(spark, data_dir("odd")))
     path = work_dir(spark, "t-log")
