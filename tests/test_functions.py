@@ -184,3 +184,10 @@ def test_usual_spellings_give_the_values_of_the_general_rules(spark):
     pairs = [("3", "19.99"), ("9999999", "99999999.99"), ("0", "5"), ("12", "0.5")]
     rows = spark.createDataFrame(pairs, "q string, p string").selectExpr("q", "p", "' ' || q AS q2")
     assert all(r.a == r.b for r in rows.select(line_amount("q", "p").alias("a"), line_amount("q2", "p").alias("b")).collect())
+
+
+def test_amounts_do_not_make_the_code_for_all_rows_too_long(spark, capsys):
+    spark.range(1).selectExpr("cast(id AS string) AS q").select(line_amount("q", "q")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM leaves methods of more than 8000 bytes uncompiled.
+    assert sizes and max(sizes) < 8000
