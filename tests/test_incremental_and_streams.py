@@ -158,3 +158,14 @@ def test_retail_streams_match_batch_cleaning(spark):
         _bag(order_issues.select("source", "row_id", "issue"))
     assert _bag(retail_streams.monthly_revenue_from_stream(spark, out_o)) == \
         _bag(retail.monthly_revenue({"fact_orders": orders}))
+
+
+def _one_row(spark, source):
+    order = F.struct(F.lit("").alias("file"), F.lit(0).cast("bigint").alias("split"), F.lit(0).cast("bigint").alias("seq"))
+    return spark.createDataFrame([["1"] * len(RAW_COLUMNS[source])], RAW_COLUMNS[source]).withColumn("_order", order)
+
+
+def test_events_are_checked_before_they_are_stored_for_reuse(spark):
+    stored = {}
+    quality.clean_bundle({s: _one_row(spark, s) for s in RAW_COLUMNS}, lambda df, name: stored.setdefault(name, df))
+    assert [r._known_customer for r in stored["events_read"].collect()] == [True]
