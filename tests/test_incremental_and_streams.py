@@ -165,6 +165,17 @@ def _one_row(spark, source):
     return spark.createDataFrame([["1"] * len(RAW_COLUMNS[source])], RAW_COLUMNS[source]).withColumn("_order", order)
 
 
+def test_an_order_slice_is_cleaned_once(spark, monkeypatch):
+    staged, stage = [], warehouse.stage
+    monkeypatch.setattr(warehouse, "stage", lambda df, path: staged.append(path) or stage(df, path))
+    folder = work_dir(spark, "t-once")
+    incremental.merge_order_batch(
+        spark, _one_row(spark, "orders"), 0, spark.sql("SELECT 1L AS product_id"), spark.sql("SELECT 1L AS customer_id"),
+        f"{folder}/fact", f"{folder}/seen", f"{folder}/issues")
+    assert [path.rsplit("/", 1)[-1] for path in staged] == ["orders_first"]
+    assert spark.read.parquet(f"{folder}/fact").count() == 1
+
+
 def test_events_are_checked_before_they_are_stored_for_reuse(spark):
     stored = {}
     quality.clean_bundle({s: _one_row(spark, s) for s in RAW_COLUMNS}, lambda df, name: stored.setdefault(name, df))
