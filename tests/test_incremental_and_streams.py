@@ -180,3 +180,17 @@ def test_events_are_checked_before_they_are_stored_for_reuse(spark):
     stored = {}
     quality.clean_bundle({s: _one_row(spark, s) for s in RAW_COLUMNS}, lambda df, name: stored.setdefault(name, df))
     assert [r._known_customer for r in stored["events_read"].collect()] == [True]
+
+
+def test_plays_of_one_month_are_written_by_several_tasks(spark):
+    landing, table = work_dir(spark, "t-plays"), work_dir(spark, "t-listen-table")
+    spark.range(1000).selectExpr("id AS song_id", "timestamp_ntz'2024-01-01' AS listen_time", "'North' AS region") \
+        .coalesce(1).write.mode("overwrite").parquet(landing)
+    # Otherwise Spark joins tasks that have as little to write as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        plays = listens.ingest_listen_log(spark, landing, work_dir(spark, "t-ck"), table)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert plays.count() == 1000
+    assert len(plays.inputFiles()) > 1
