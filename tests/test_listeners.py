@@ -125,6 +125,26 @@ def test_first_unplayed_songs_equal_a_plain_search(spark):
     assert _rows(got) == Counter(want)
 
 
+def test_songs_by_taste_list_no_more_unplayed_songs_than_needed(spark):
+    rng = random.Random(4)
+    taste = {w: w % 3 for w in range(12)}  # nobody is in group 3
+    plays = {(w, rng.choice([*range(25), 99])): rng.randint(1, 3) for w in taste for _ in range(6)}
+    total, fans = Counter(), Counter()
+    for (w, song), n in plays.items():
+        total[song] += n
+        fans[taste[w], song] += 1
+    got = listeners.songs_by_taste(
+        spark.createDataFrame([(w, s, n) for (w, s), n in plays.items()], "listener_id bigint, song_id bigint, plays bigint"),
+        spark.createDataFrame(list(taste.items()), "listener_id bigint, taste int"),
+        spark.createDataFrame([(s,) for s in [*range(60), 7]], "song_id bigint"), groups=4, k=5)
+    want = Counter()
+    for g in range(4):
+        order = sorted(range(60), key=lambda s: (-fans[g, s], -total[s], s))
+        known = sum(fans[g, s] > 0 for s in order)
+        want.update((g, s, place) for place, s in enumerate(order[:known + 5]))
+    assert _rows(got) == want
+
+
 def test_recommendations_beat_the_hit_list_and_ignore_the_held_back_months(spark):
     tables = data_dir("sf0.01")
     plays, songs = jobs.unify_listener_log(spark, tables).cache(), read_table(spark, tables, "songs")

@@ -162,21 +162,33 @@ def listener_tastes(counts: DataFrame, tastes: int = TASTES, seed: int = 1) -> D
         "listener_id", F.coalesce("prediction", F.lit(0)).alias("taste"))
 
 
-def songs_by_taste(counts: DataFrame, tastes: DataFrame, songs: DataFrame, groups: int = TASTES) -> DataFrame:
-    """``(taste, song_id, place)``: the whole catalogue in each group's own order, from place 0.
+def songs_by_taste(counts: DataFrame, tastes: DataFrame, songs: DataFrame, groups: int = TASTES,
+                   k: int = RECOMMENDED) -> DataFrame:
+    """``(taste, song_id, place)``: the catalogue in each group's own order, from place 0.
 
     Songs that more of the group's listeners play come first, then those with more plays by
-    everyone, then the lesser id.
+    everyone, then the lesser id. Of the songs that nobody in a group plays only the first ``k`` are
+    listed, as no listener needs more; so the rows grow with what is played and not with the
+    catalogue times the groups.
     """
-    fans = counts.join(tastes, "listener_id").groupBy("taste", "song_id").agg(F.count(F.lit(1)).alias("fans"))
+    fans = counts.join(tastes, "listener_id").groupBy("taste", "song_id").agg(F.count(F.lit(1)).alias("fans")) \
+        .checkpoint()
     total = counts.groupBy("song_id").agg(F.sum("plays").alias("total"))
-    every = songs.select("song_id").distinct().join(total, "song_id", "left") \
-        .withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    scored = every.join(fans, ["taste", "song_id"], "left").na.fill(0, ["fans", "total"])
-    placed = global_positions(scored, [F.col("taste"), F.desc("fans"), F.desc("total"), F.col("song_id")],
-                              "place", total="rows")
-    return placed.select("taste", "song_id", (F.col("place") % (F.col("rows") / groups).cast("bigint"))
-                         .alias("place"))
+    catalogue = songs.select("song_id").distinct().join(total, "song_id", "left").na.fill(0, ["total"])
+    # Songs played by the same groups are open to the same others, which need the first k of them.
+    played_by = fans.groupBy("song_id").agg(F.sort_array(F.collect_set("taste")).alias("played_by"))
+    alike = Window.partitionBy("played_by").orderBy(F.desc("total"), "song_id")
+    in_group = Window.partitionBy("taste").orderBy(F.desc("total"), "song_id")
+    every = F.sequence(F.lit(0), F.lit(groups - 1))
+    others = (catalogue.join(played_by, "song_id", "left")
+              .withColumn("n", F.row_number().over(alike)).where(F.col("n") <= k)
+              .withColumn("taste", F.explode(F.array_except(every, F.coalesce("played_by", F.array().cast("array<int>")))))
+              .withColumn("n", F.row_number().over(in_group)).where(F.col("n") <= k)
+              .select("taste", "song_id", F.lit(0).cast("bigint").alias("fans"), "total"))
+    scored = fans.join(catalogue, "song_id").select("taste", "song_id", "fans", "total").unionByName(others)
+    placed = global_positions(scored, [F.col("taste"), F.desc("fans"), F.desc("total"), F.col("song_id")], "place")
+    first = placed.groupBy("taste").agg(F.min("place").alias("first"))
+    return placed.join(first, "taste").select("taste", "song_id", (F.col("place") - F.col("first")).alias("place"))
 
 
 def first_unplayed(played: DataFrame, tastes: DataFrame, ranked: DataFrame, k: int = RECOMMENDED) -> DataFrame:
@@ -215,4 +227,4 @@ def recommend_songs(plays: DataFrame, songs: DataFrame, k: int = RECOMMENDED,
     if counts.limit(1).count() == 0:
         return counts.select("listener_id", F.lit(1).alias("position"), "song_id")
     tastes = listener_tastes(counts).checkpoint()
-    return first_unplayed(counts, tastes, songs_by_taste(counts, tastes, songs).checkpoint(), k)
+    return first_unplayed(counts, tastes, songs_by_taste(counts, tastes, songs, k=k).checkpoint(), k)
