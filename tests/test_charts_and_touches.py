@@ -78,3 +78,16 @@ def test_last_touch_before_each_order(spark):
         last = max(past, key=lambda e: (e[3], e[0], e[4] or ""), default=(None,) * 5)
         seen = max((e[3] for e in past if ids.get(e[2]) == product), default=None)
         assert got[order] == (last[3], last[4], seen)
+
+
+def test_busy_customers_get_the_same_last_touches(spark):
+    pick = random.Random(4)
+    hour = [START + dt.timedelta(hours=h) for h in range(90)]
+    orders = [(i, pick.choice([1, 1, 1, 2, 3]), pick.randint(1, 3), pick.choice(hour)) for i in range(200)]
+    events = [(str(i), pick.choice("11123"), pick.choice("123"), pick.choice(hour), "view") for i in range(200)]
+    tables = {
+        "fact_orders": spark.createDataFrame(orders, "order_id bigint, customer_id bigint, product_id bigint, order_timestamp timestamp_ntz"),
+        "fact_events": spark.createDataFrame(events, "event_id string, customer_id string, product_id string, event_timestamp timestamp_ntz, event_type string")}
+    together, one_spread, all_spread = (
+        Counter(tuple(r) for r in retail.order_last_touch(tables, busy_rows=n).collect()) for n in (1000, 150, 0))
+    assert together == one_spread == all_spread and together.total() == len(orders)

@@ -265,21 +265,45 @@ def _latest_before(orders: DataFrame, events: DataFrame, keys: list[str]) -> Dat
         .join(carried, [*keys, "day"]).select("order_id", F.coalesce("latest", "carried").alias("latest"))
 
 
-def order_last_touch(w: dict[str, DataFrame]) -> DataFrame:
+# Orders and events of one customer that a task puts in order at once; those of busier customers are
+# spread over the days.
+BUSY_ROWS = 100_000
+
+
+def order_last_touch(w: dict[str, DataFrame], busy_rows: int = BUSY_ROWS) -> DataFrame:
     """What each order's customer last did on the site before it, and when they last looked at
     the ordered product.
 
     Events at the order's own time count. At equal times the greatest event id text wins, then
     the greatest type. Orders without a time or an earlier event have NULLs.
+
+    All rows of a customer meet in one task, which answers both questions after one shuffle. Customers
+    with more than ``busy_rows`` rows, of whom there can only be few, go through :func:`_latest_before`.
     """
     orders = w["fact_orders"].select("order_id", "customer_id", "product_id", F.col("order_timestamp").alias("at"))
     events = w["fact_events"].select(
         parse_key("customer_id").alias("customer_id"), parse_key("product_id").alias("product_id"),
-        F.col("event_timestamp").alias("at"), F.struct("event_timestamp", "event_id", "event_type").alias("event")) \
-        .where("at IS NOT NULL")
-    last = _latest_before(orders, events, ["customer_id"]).withColumnRenamed("latest", "last")
-    seen = _latest_before(orders, events, ["customer_id", "product_id"]).withColumnRenamed("latest", "seen")
-    return orders.select("order_id").join(last, "order_id", "left").join(seen, "order_id", "left").select(
+        F.col("event_timestamp").alias("at"), F.struct("event_timestamp", "event_id", "event_type").alias("event"))
+    rows = orders.withColumn("event", F.lit(None).cast(events.schema["event"].dataType)) \
+        .unionByName(events.withColumn("order_id", F.lit(None).cast("bigint")))
+    busy = [r.customer_id for r in rows.where("customer_id IS NOT NULL").groupBy("customer_id").count()
+            .where(F.col("count") > busy_rows).select("customer_id").collect()]
+    is_busy = F.coalesce(F.col("customer_id").isin(busy), F.lit(False))
+
+    so_far = [Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+              for keys in (["customer_id"], ["customer_id", "product_id"])]
+    counts = F.col("event").isNotNull() & F.col("customer_id").isNotNull() & F.col("at").isNotNull()
+    found = rows.where(~is_busy) \
+        .withColumn("last", F.max(F.when(counts, F.col("event"))).over(so_far[0])) \
+        .withColumn("seen", F.max(F.when(counts & F.col("product_id").isNotNull(), F.col("at"))).over(so_far[1])) \
+        .where("event IS NULL").select("order_id", "last", "seen")
+    if busy:
+        orders, events = orders.where(is_busy), events.where(is_busy & F.col("at").isNotNull())
+        last = _latest_before(orders, events, ["customer_id"]).withColumnRenamed("latest", "last")
+        seen = _latest_before(orders, events, ["customer_id", "product_id"]) \
+            .select("order_id", F.col("latest.event_timestamp").alias("seen"))
+        found = found.unionByName(
+            orders.select("order_id").join(last, "order_id", "left").join(seen, "order_id", "left"))
+    return found.select(
         "order_id", F.col("last.event_timestamp").alias("last_event_time"),
-        F.col("last.event_type").alias("last_event_type"),
-        F.col("seen.event_timestamp").alias("last_product_event_time"))
+        F.col("last.event_type").alias("last_event_type"), F.col("seen").alias("last_product_event_time"))
